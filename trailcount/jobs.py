@@ -24,12 +24,13 @@ from trailcount.operators.parse import (
 from trailcount.operators.quality import quarantine_pages, unusable_values
 from trailcount.plans import audits, reports
 from trailcount.plans.batches import (
-    cleaned_landed, dedupe_feed, latest_landed_copies, parsed_feed, parsed_landed,
+    cleaned_landed, dedupe_feed, landed_batch, latest_landed_copies, parsed_feed, parsed_landed,
 )
-from trailcount.plans.load import initial_backfill
+from trailcount.plans.load import incremental_load, initial_backfill
 from trailcount.schema import REPORT_SCHEMA, STORE_NAMES
 from trailcount.sinks import (
-    HistoryTable, StoreTable, export_csv, new_run_folder, read_csv, rewrite_partitioned, watermark_of,
+    HistoryTable, StoreTable, export_csv, new_run_folder, read_csv, replace_table, rewrite_partitioned,
+    watermark_of,
 )
 from trailcount.functions.time import ntz_literal
 from trailcount.sources.feed import feed_records, paged_feed
@@ -274,3 +275,67 @@ def initial_backfill_job(spark, d):
     store, hist = StoreTable(spark, f"{root}/activities"), HistoryTable(spark, f"{root}/load_history")
     initial_backfill(spark, pages(spark, d), store, hist, RUN_AT, work=f"{root}/work")
     return store.read_rows()
+
+
+# --- loads into a copy of the store -------------------------------------------
+
+def _seeded_tables(spark: SparkSession, d: str, name: str) -> tuple[StoreTable, HistoryTable, str]:
+    """A working copy of the given store and run history in a fresh folder, so a
+    load can write without touching its input tables."""
+    root = new_run_folder(spark, name)
+    store, hist = StoreTable(spark, f"{root}/activities"), HistoryTable(spark, f"{root}/load_history")
+    store.replace(activities(spark, d))
+    history(spark, d).select("run_id", "updated_datetime").write.mode("overwrite").parquet(hist.path)
+    return store, hist, root
+
+
+def _load_job(spark, d, name: str, **opts) -> DataFrame:
+    store, hist, root = _seeded_tables(spark, d, name)
+    incremental_load(spark, pages(spark, d), store, hist, RUN_AT, work=f"{root}/work", **opts)
+    return store.read_rows()
+
+
+def incremental_load_job(spark, d):
+    return _load_job(spark, d, "load")
+
+
+def incremental_load_replace(spark, d):
+    return _load_job(spark, d, "load-replace", mode="replace")
+
+
+def incremental_load_take_while(spark, d):
+    return _load_job(spark, d, "load-take-while", rule="take_while")
+
+
+def incremental_load_lookback(spark, d):
+    return _load_job(spark, d, "load-lookback", lookback=LOOKBACK)
+
+
+def sink_table_replace(spark, d):
+    root = new_run_folder(spark, "replace")
+    target = f"{root}/target"
+    # Earlier content that the replace must erase (a made-up row).
+    acts = activities(spark, d).select(*STORE_NAMES)
+    replace_table(acts.limit(1).withColumn("name", F.lit("earlier content")), target)
+    replace_table(acts, target)
+    return spark.read.parquet(target).select(*STORE_NAMES)
+
+
+def sink_table_upsert(spark, d):
+    store, _, root = _seeded_tables(spark, d, "upsert")
+    batch = landed_batch(lines(spark, d))
+    staged = f"{root}/batch"
+    batch.write.mode("overwrite").parquet(staged)
+    store.upsert(spark.read.parquet(staged))
+    return store.read_rows()
+
+
+SINK_RUN_AT = dt.datetime(2027, 1, 1, 6, 0, 0, 750000)
+
+
+def sink_run_history(spark, d):
+    root = new_run_folder(spark, "history")
+    hist = HistoryTable(spark, f"{root}/load_history")
+    history(spark, d).select("run_id", "updated_datetime").write.mode("overwrite").parquet(hist.path)
+    hist.append(SINK_RUN_AT)
+    return hist.read()
