@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailcount.functions.time import seconds_between
 from trailcount.operators.parse import parse_activities
+from trailcount.plans.reports import report_monthly
 from trailcount.plans.batches import cleaned_landed, latest_landed_copies, parsed_landed, with_reason
 from trailcount.sinks import StoreTable, VERSION_NAMES
 from trailcount.sources.landed import bad_lines, landed_objects
@@ -75,9 +76,8 @@ def parse_landed_stream(spark: SparkSession, landing_dir: str, raw_path: str, qu
     return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint, handle)
 
 
-def store_upsert_stream(spark: SparkSession, landing_dir: str, store: StoreTable, quarantine_path: str,
-                        checkpoint: str, **opts) -> StreamingQuery:
-    """Upsert each micro-batch of landed lines into the store by activity_id.
+def upsert_micro_batch(store: StoreTable, quarantine_path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler: upsert a micro-batch of landed lines into the store.
 
     A micro-batch keeps the latest usable line per id; it replaces the stored
     copy only when it is newer than the version the store already holds (rows
@@ -107,6 +107,32 @@ def store_upsert_stream(spark: SparkSession, landing_dir: str, store: StoreTable
             store.upsert(newer, keep_version=True)
         batch.unpersist()
 
+    return handle
+
+
+def store_upsert_stream(spark: SparkSession, landing_dir: str, store: StoreTable, quarantine_path: str,
+                        checkpoint: str, **opts) -> StreamingQuery:
+    """Upsert each micro-batch of landed lines into the store by activity_id."""
+    return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint,
+                upsert_micro_batch(store, quarantine_path))
+
+
+def report_monthly_stream(spark: SparkSession, landing_dir: str, latest: StoreTable, report_path: str,
+                          quarantine_path: str, checkpoint: str, as_of, **opts) -> StreamingQuery:
+    """Monthly report kept current over landed lines, each activity counted once
+    in its latest version.
+
+    ``latest`` is the stream's state: one row per activity, its newest landed
+    version, kept by the same upsert as the store stream.  After each
+    micro-batch the report is recomputed from it and replaces the report
+    table; the report reads only the seven columns and the months it needs.
+    """
+    upsert = upsert_micro_batch(latest, quarantine_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, batch_id)
+        report_monthly(latest.read_rows(), as_of).write.mode("overwrite").parquet(report_path)
+
     return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint, handle)
 
 
