@@ -134,3 +134,55 @@ def usable(rec, parsed) -> bool:
     else:
         ok = False
     return ok and parsed["start_date"] is not None
+
+
+STORE_COLUMNS = ["activity_id", "name", "distance", "moving_time", "elapsed_time", "total_elevation_gain",
+                 "type", "workout_type", "location_country", "achievement_count", "kudos_count",
+                 "comment_count", "athlete_count", "photo_count", "average_speed", "max_speed",
+                 "average_cadence", "average_temp", "average_heartrate", "max_heartrate", "suffer_score",
+                 "start_date", "timezone", "lat", "lng"]
+
+
+def usable_feed(pages):
+    """(page row, pos, record, cleaned row) of every usable feed record."""
+    for p, pos, rec in feed_records(pages):
+        parsed = parse(rec)
+        if usable(rec, parsed):
+            yield p, pos, rec, clean(parsed)
+
+
+def feed_order(p, pos):
+    """Copy preference: latest fetch, then lowest page, lowest position, highest fetch id."""
+    return (p["fetched_at"], -p["page"], -pos, p["fetch_id"])
+
+
+def latest_feed(copies):
+    best = {}
+    for p, pos, rec, row in copies:
+        k = row["activity_id"]
+        if k not in best or feed_order(p, pos) > feed_order(best[k][0], best[k][1]):
+            best[k] = (p, pos, rec, row)
+    return best
+
+
+def landed_lines(lines):
+    """(line row, record, cleaned row) of usable landed lines, each (file, line) once."""
+    seen = set()
+    for ln in lines:
+        k = (ln["file_name"], ln["line_no"])
+        if k in seen:
+            continue
+        seen.add(k)
+        try:
+            rec = loads(ln["record"])
+        except ValueError:
+            continue
+        if not isinstance(rec, dict):
+            continue
+        parsed = parse(rec)
+        if usable(rec, parsed):
+            yield ln, rec, clean(parsed)
+
+
+def store_tuple(row: dict) -> tuple:
+    return tuple(row[c] for c in STORE_COLUMNS)
