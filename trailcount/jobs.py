@@ -29,8 +29,8 @@ from trailcount.plans.batches import (
 from trailcount.plans.load import incremental_load, initial_backfill
 from trailcount.schema import REPORT_SCHEMA, STORE_NAMES
 from trailcount.sinks import (
-    HistoryTable, StoreTable, export_csv, new_run_folder, read_csv, replace_table, rewrite_partitioned,
-    watermark_of,
+    HistoryTable, StoreTable, create_tables, export_csv, insert_store_rows, new_run_folder, read_csv,
+    replace_table, rewrite_partitioned, watermark_of,
 )
 from trailcount.functions.time import ntz_literal
 from trailcount.sources.feed import feed_records, paged_feed
@@ -270,6 +270,18 @@ def store_partitioned_rewrite(spark, d):
     return spark.read.parquet(path).select(*STORE_NAMES, "activity_month")
 
 
+def create_tables_job(spark, d):
+    """Declare the store and run-history catalog tables in a fresh folder, fill
+    them from the given tables and scan the store back through the catalog."""
+    root = new_run_folder(spark, "catalog")
+    suffix = root.rsplit("-", 1)[-1]
+    store, hist = f"activity_store_{suffix}", f"load_history_{suffix}"
+    create_tables(spark, store, hist, root)
+    insert_store_rows(activities(spark, d), store)
+    history(spark, d).select("run_id", "updated_datetime").write.insertInto(hist)
+    return spark.table(store).select(*STORE_NAMES)
+
+
 def initial_backfill_job(spark, d):
     root = new_run_folder(spark, "backfill")
     store, hist = StoreTable(spark, f"{root}/activities"), HistoryTable(spark, f"{root}/load_history")

@@ -114,14 +114,18 @@ REPORT_TYPES = [RUN_TYPE] + RIDE_TYPES
 CALENDAR_START = "2015-06-01"
 
 
-def store_ddl(table: str, partitioned: bool = True) -> str:
+def _location(location: str | None) -> str:
+    return "" if location is None else "\nLOCATION '" + location.replace("'", "\\'") + "'"
+
+
+def store_ddl(table: str, partitioned: bool = True, location: str | None = None) -> str:
     """CREATE TABLE statement for the activity store as a Parquet table."""
     cols = ",\n  ".join(f"{n} {t.simpleString().upper()}" for n, t in STORE_COLUMNS)
     part = ",\n  activity_month DATE" if partitioned else ""
     clause = "\nPARTITIONED BY (activity_month)" if partitioned else ""
-    return f"CREATE TABLE IF NOT EXISTS {table} (\n  {cols}{part}\n) USING parquet{clause}"
+    return f"CREATE TABLE IF NOT EXISTS {table} (\n  {cols}{part}\n) USING parquet{clause}{_location(location)}"
 
 
-def history_ddl(table: str) -> str:
+def history_ddl(table: str, location: str | None = None) -> str:
     return (f"CREATE TABLE IF NOT EXISTS {table} (run_id INT NOT NULL, "
-            f"updated_datetime TIMESTAMP_NTZ NOT NULL) USING parquet")
+            f"updated_datetime TIMESTAMP_NTZ NOT NULL) USING parquet{_location(location)}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailcount.functions.time import month_start, ntz_literal
-from trailcount.schema import HISTORY_SCHEMA, STORE_NAMES, STORE_SCHEMA
+from trailcount.schema import HISTORY_SCHEMA, STORE_NAMES, STORE_SCHEMA, history_ddl, store_ddl
 
 MONTH_COL = "activity_month"
 # Version of a row loaded from landed files: when its line landed, and where.
@@ -197,6 +197,20 @@ def append_run(history: DataFrame, run_at: dt.datetime) -> DataFrame:
         ntz_literal(stamp).alias("updated_datetime"))
 
 
+def create_tables(spark: SparkSession, store: str, history: str, location: str) -> None:
+    """Declare the activity store (partitioned by activity_month) and the run
+    history as Parquet catalog tables whose files live under ``location``."""
+    spark.sql(store_ddl(store, location=f"{location}/activities"))
+    spark.sql(history_ddl(history, location=f"{location}/load_history"))
+
+
+def insert_store_rows(activities: DataFrame, store: str) -> int:
+    """Append store rows to a catalog table declared by create_tables; the month
+    partition of each row is derived from its start_date."""
+    rows = with_month(activities.select(*STORE_NAMES))
+    return write_counted(rows.repartition(MONTH_COL), lambda d: d.write.insertInto(store))
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
     """Write a report as CSV with a header line; NULL is an empty field.
 
