@@ -10,6 +10,7 @@ import pytest
 
 from tests import feed_reference as R
 from trailcount import jobs
+from trailcount.plans import audits
 from trailcount.plans.load import incremental_load
 from trailcount.sinks import HistoryTable, StoreTable, new_run_folder
 
@@ -309,7 +310,50 @@ def test_feed_session_audit(spark, data):
         s["records"] += len(arr)
         s["ended"] |= len(arr) == 0
     assert set(got) == set(sessions)
+    ids, breaks = session_ids_and_breaks(data["pages"])
     for k, s in sessions.items():
         for f in ("page_rows", "failed_rows", "bad_bodies", "records", "max_page"):
             assert got[k][f] == s[f], (k, f)
         assert got[k]["ended"] == bool(s["ended"])
+        assert got[k]["distinct_ids"] == ids.get(k, 0), k
+        assert got[k]["order_breaks"] == breaks.get(k, 0), k
+
+
+def session_ids_and_breaks(pages):
+    """Per session: distinct parsed ids, and adjacent dated records in (page,
+    position, fetch_id) order where the later one starts after the earlier."""
+    seen, elems = set(), {}
+    for p in sorted(pages, key=lambda r: r["fetch_id"]):
+        if p["fetch_id"] in seen:
+            continue
+        seen.add(p["fetch_id"])
+        if p["http_status"] != 200 or p["body"] is None:
+            continue
+        try:
+            arr = R.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list):
+            continue
+        for i, e in enumerate(arr):
+            rid = sd = None
+            if isinstance(e, dict):
+                rid = R.to_long(R.value_text(e.get("id")))
+                sd = R.parse_start_date(R.value_text(e.get("start_date")))
+            elems.setdefault(p["session_id"], []).append(((p["page"], i, p["fetch_id"]), rid, sd))
+    ids, breaks = {}, {}
+    for k, es in elems.items():
+        ids[k] = len({rid for _, rid, _ in es if rid is not None})
+        dated = [sd for _, _, sd in sorted(es, key=lambda x: x[0]) if sd is not None]
+        breaks[k] = sum(b > a for a, b in zip(dated, dated[1:]))
+    return ids, breaks
+
+
+@pytest.mark.parametrize("pages_per_chunk", [1, 2, 3])
+def test_order_breaks_across_page_chunks(spark, data, pages_per_chunk):
+    """Small chunks put chunk edges between most pages; the count must not change."""
+    pages = spark.read.parquet(f"{data['dir']}/feed_pages.parquet")
+    got = {r["session_id"]: r["order_breaks"]
+           for r in audits.feed_session_audit(pages, pages_per_chunk=pages_per_chunk).collect()}
+    _, breaks = session_ids_and_breaks(data["pages"])
+    assert got == {k: breaks.get(k, 0) for k in got}

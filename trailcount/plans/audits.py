@@ -27,10 +27,40 @@ def raw_key_inventory(pages: DataFrame) -> DataFrame:
              F.col("key_name").isin(READ_KEYS).alias("read_by_loader"))
 
 
-def feed_session_audit(pages: DataFrame) -> DataFrame:
+def order_breaks(dated: DataFrame, pages_per_chunk: int = 1024) -> DataFrame:
+    """Per session: adjacent pairs of dated records, in (page, pos0, fetch_id)
+    order, where the later record starts after the earlier one.
+
+    A window over a whole session would sort a hot session in one task.
+    Instead, pages are cut into chunks of ``pages_per_chunk`` consecutive
+    pages, so a window group holds at most that many pages of records.  Pairs
+    within a chunk are compared there.  Each chunk with dated records then
+    becomes one row (its first and last start time, by grouped min_by and
+    max_by), and a second window compares each chunk's first record with the
+    last record of the session's previous dated chunk.  That window sees one
+    row per chunk, a thousandth of the session's pages.
+    """
+    order = ["page", "pos0", "fetch_id"]
+    chunked = dated.withColumn("chunk", F.floor((F.col("page") - 1) / pages_per_chunk))
+    w = Window.partitionBy("session_id", "chunk").orderBy(*order)
+    inner = chunked.select("session_id", "chunk", *order, "sd",
+                           (F.col("sd") > F.lag("sd").over(w)).alias("brk"))
+    key = F.struct(*[F.col(c) for c in order])
+    chunks = inner.groupBy("session_id", "chunk").agg(
+        F.count_if(F.col("brk")).alias("inner_breaks"),
+        F.min_by("sd", key).alias("first_sd"),
+        F.max_by("sd", key).alias("last_sd"))
+    w2 = Window.partitionBy("session_id").orderBy("chunk")
+    edges = chunks.select("session_id", "inner_breaks",
+                          (F.col("first_sd") > F.lag("last_sd").over(w2)).alias("edge_break"))
+    return edges.groupBy("session_id").agg(
+        (F.sum("inner_breaks") + F.count_if(F.col("edge_break"))).cast("long").alias("order_breaks"))
+
+
+def feed_session_audit(pages: DataFrame, pages_per_chunk: int = 1024) -> DataFrame:
     """Per pull session: page rows, failures, unreadable bodies, records, distinct
     ids, whether the feed's end was reached, the last page, and how many
-    adjacent record pairs break newest-first order."""
+    adjacent record pairs break newest-first order (see order_breaks)."""
     rows = distinct_pages(pages).select(
         "session_id", "athlete_id", "page", "fetch_id", "http_status",
         F.when(F.col("http_status") == 200, elements_of(F.col("body"))).alias("elements"))
@@ -51,10 +81,7 @@ def feed_session_audit(pages: DataFrame) -> DataFrame:
         F.when(is_object(e), text_to_long(key_text(e, "id"))).alias("rid"),
         F.when(is_object(e), parse_start_date(key_text(e, "start_date"))).alias("sd"))
     ids = recs.groupBy("session_id").agg(F.count_distinct("rid").alias("distinct_ids"))
-    dated = recs.where(F.col("sd").isNotNull())
-    w = Window.partitionBy("session_id").orderBy("page", "pos0", "fetch_id")
-    breaks = (dated.select("session_id", (F.col("sd") > F.lag("sd").over(w)).alias("brk"))
-              .groupBy("session_id").agg(F.count_if(F.col("brk")).alias("order_breaks")))
+    breaks = order_breaks(recs.where(F.col("sd").isNotNull()), pages_per_chunk)
     out = per_page.join(ids, "session_id", "left").join(breaks, "session_id", "left")
     return out.select(
         "session_id", "athlete_id", "page_rows", "failed_rows", "bad_bodies",
@@ -92,24 +119,27 @@ def store_feed_diff(feed_rows: DataFrame, activities: DataFrame) -> DataFrame:
     stored row equals the feed row in all 25 columns) or 'changed', with the
     stored row count and both kudos counts.
 
-    One full outer join on the id (the feed side holds one row per id), then
-    one aggregation per id.
+    No join: both sides are tagged and unioned, then grouped twice.  The first
+    grouping, on the id and all 25 columns (NULL equal to NULL), collapses
+    exact repeats and puts a stored row and an equal feed row in one group; the
+    second, on the id alone, sees only distinct versions.  Both are ordinary
+    aggregates combined map-side, so an id repeated many times on either side
+    costs one row per task in each shuffle.
     """
-    f = feed_rows.select(*[F.col(c).alias(f"f_{c}") for c in STORE_NAMES]).withColumn("f_here", F.lit(True))
-    s = activities.select(*STORE_NAMES).withColumn("s_here", F.lit(True))
-    j = s.join(f, s["activity_id"] == f["f_activity_id"], "full")
-    same = F.lit(True)
-    for c in STORE_NAMES:
-        same = same & F.col(c).eqNullSafe(F.col(f"f_{c}"))
-    agg = j.groupBy(F.coalesce("activity_id", "f_activity_id").alias("activity_id")).agg(
-        F.count_if(F.col("s_here")).alias("store_rows"),
-        F.max(F.col("f_here")).alias("in_feed"),
-        F.max(F.coalesce(same & F.col("s_here") & F.col("f_here"), F.lit(False))).alias("same"),
-        F.first("f_kudos_count", ignorenulls=True).alias("feed_kudos"),
-        F.max("kudos_count").alias("store_kudos"))
-    status = (F.when(F.col("store_rows") == 0, "feed_only").when(F.col("in_feed").isNull(), "store_only")
+    f = feed_rows.select(*STORE_NAMES, F.lit(0).alias("s"), F.lit(1).alias("f"))
+    s = activities.select(*STORE_NAMES, F.lit(1).alias("s"), F.lit(0).alias("f"))
+    versions = f.unionByName(s).groupBy(*STORE_NAMES).agg(
+        F.sum("s").alias("s"), F.max("f").alias("f"))
+    agg = versions.groupBy("activity_id").agg(
+        F.sum("s").alias("store_rows"),
+        F.max("f").alias("in_feed"),
+        F.max((F.col("s") > 0) & (F.col("f") == 1)).alias("same"),
+        F.max(F.when(F.col("f") == 1, F.col("kudos_count"))).alias("feed_kudos"),
+        F.max(F.when(F.col("s") > 0, F.col("kudos_count"))).alias("store_kudos"))
+    status = (F.when(F.col("store_rows") == 0, "feed_only").when(F.col("in_feed") == 0, "store_only")
               .when(F.col("same"), "same").otherwise("changed"))
-    return agg.select("activity_id", status.alias("status"), "store_rows", "feed_kudos", "store_kudos")
+    return agg.select("activity_id", status.alias("status"), F.col("store_rows").cast("long").alias("store_rows"),
+                      "feed_kudos", "store_kudos")
 
 
 def store_duplicate_ids(activities: DataFrame) -> DataFrame:
