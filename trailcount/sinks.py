@@ -46,6 +46,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging), through Hadoop's FileSystem."""
     jvm = spark.sparkContext._jvm
@@ -127,12 +133,17 @@ class StoreTable:
         """Merge a batch holding one row per key: stored rows with a batch key are
         replaced (all their repeats), other rows stay.  Only the months touched
         by the batch are rewritten; running the same merge again changes nothing.
+        Returns the number of rows now held by the touched months."""
+        return self.merge(batch, key, staging, keep_version).rows_written
+
+    def merge(self, batch: DataFrame, key: str = "activity_id", staging: str | None = None,
+              keep_version: bool = False) -> "MergeResult":
+        """The upsert, also telling which months it rewrote.
 
         Touched months are the batch's months and the months that hold its
         keys (an edit can move a record to another month).  The merged months
         are written to a staging folder first, which cuts the lineage from the
-        store, and then overwrite their partitions.  Returns the number of rows
-        now held by the touched months.
+        store, and then overwrite their partitions.
         """
         spark = self.spark
         staging = staging or new_run_folder(spark, "upsert-staging")
@@ -158,7 +169,16 @@ class StoreTable:
             name = _DEFAULT_PARTITION if month is None else month.isoformat()
             empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH_COL}={name}")
         remove_own_folder(spark, staging)
-        return written
+        return MergeResult(written, touched)
+
+
+@dataclass
+class MergeResult:
+    """Rows now held by the months an upsert rewrote, and those months (a NULL
+    month holds rows without a start time)."""
+
+    rows_written: int
+    months: list
 
 
 @dataclass

@@ -18,15 +18,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trailcount.functions.time import seconds_between
 from trailcount.operators.parse import parse_activities
 from trailcount.plans.reports import report_monthly
 from trailcount.plans.batches import cleaned_landed, latest_landed_copies, parsed_landed, with_reason
-from trailcount.sinks import StoreTable, VERSION_NAMES
+from trailcount.sinks import MONTH_COL, VERSION_NAMES, StoreTable, path_exists
 from trailcount.sources.landed import bad_lines, landed_objects
-from trailcount.schema import STORE_NAMES
+from trailcount.schema import REPORT_NAMES, REPORT_SCHEMA, STORE_NAMES
 
 _EPOCH = "1970-01-01 00:00:00"
 LATE_AFTER_SECONDS = 7 * 86400
@@ -76,8 +77,9 @@ def parse_landed_stream(spark: SparkSession, landing_dir: str, raw_path: str, qu
     return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint, handle)
 
 
-def upsert_micro_batch(store: StoreTable, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: upsert a micro-batch of landed lines into the store.
+def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batch_id: int) -> list:
+    """Upsert a micro-batch of landed lines into the store; returns the months
+    the upsert rewrote (empty when nothing was newer).
 
     A micro-batch keeps the latest usable line per id; it replaces the stored
     copy only when it is newer than the version the store already holds (rows
@@ -85,9 +87,8 @@ def upsert_micro_batch(store: StoreTable, quarantine_path: str) -> Callable[[Dat
     depend on how files fall into micro-batches.  Rejected lines (not an
     object, no usable id, no start date) go to the quarantine.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    batch.persist()
+    try:
         parsed = with_reason(parsed_landed_micro(batch))
         rejected = parsed.where(F.col("reject").isNotNull()).select(
             "file_name", "line_no", F.col("reject").alias("reason"))
@@ -103,10 +104,20 @@ def upsert_micro_batch(store: StoreTable, quarantine_path: str) -> Callable[[Dat
         newer = versioned.join(held, "activity_id", "left").where(
             F.col("held").isNull() | F.col("held")["_landed_at"].isNull()
             | (F.struct(*VERSION_NAMES) > F.col("held"))).drop("held")
-        if not newer.isEmpty():
-            store.upsert(newer, keep_version=True)
+        if newer.isEmpty():
+            return []
+        return store.merge(newer, keep_version=True).months
+    finally:
         batch.unpersist()
 
+
+def upsert_micro_batch(store: StoreTable, quarantine_path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler: upsert a micro-batch of landed lines into the store
+    (see upsert_newer)."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_newer(store, quarantine_path, batch, batch_id)
+
     return handle
 
 
@@ -117,6 +128,35 @@ def store_upsert_stream(spark: SparkSession, landing_dir: str, store: StoreTable
                 upsert_micro_batch(store, quarantine_path))
 
 
+def refresh_report_months(latest: StoreTable, months: list, report_path: str, as_of) -> None:
+    """Recompute the monthly report rows of the given months from ``latest`` and
+    replace only their partitions of the report table (partitioned by
+    activity_period).  A month that no longer has a report row loses its
+    partition.  The read of ``latest`` is pruned to those months."""
+    spark = latest.spark
+    dated = sorted(m for m in months if m is not None)
+    if not dated:
+        return
+    rows = latest.read().where(F.col(MONTH_COL).isin(dated)).select(*STORE_NAMES)
+    report = report_monthly(rows, as_of)
+    (report.repartition("activity_period").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("activity_period").parquet(report_path))
+    written = {r[0] for r in read_report(spark, report_path).where(
+        F.col("activity_period").isin([m.strftime("%Y-%m") for m in dated])).select("activity_period")
+        .distinct().collect()}
+    fresh = {r[0] for r in report.select("activity_period").collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "activity_period"]))
+    for label in written - fresh:
+        empty.write.mode("overwrite").parquet(f"{report_path}/activity_period={label}")
+
+
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The report table written by report_monthly_stream, columns in report order."""
+    if not path_exists(spark, report_path):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_path).select(*REPORT_NAMES)
+
+
 def report_monthly_stream(spark: SparkSession, landing_dir: str, latest: StoreTable, report_path: str,
                           quarantine_path: str, checkpoint: str, as_of, **opts) -> StreamingQuery:
     """Monthly report kept current over landed lines, each activity counted once
@@ -124,14 +164,14 @@ def report_monthly_stream(spark: SparkSession, landing_dir: str, latest: StoreTa
 
     ``latest`` is the stream's state: one row per activity, its newest landed
     version, kept by the same upsert as the store stream.  After each
-    micro-batch the report is recomputed from it and replaces the report
-    table; the report reads only the seven columns and the months it needs.
+    micro-batch only the months that upsert rewrote are recomputed, and only
+    their partitions of the report table are replaced, so the work per
+    micro-batch follows the months it touches, not the whole history.
     """
-    upsert = upsert_micro_batch(latest, quarantine_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        report_monthly(latest.read_rows(), as_of).write.mode("overwrite").parquet(report_path)
+        months = upsert_newer(latest, quarantine_path, batch, batch_id)
+        refresh_report_months(latest, months, report_path, as_of)
 
     return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint, handle)
 
