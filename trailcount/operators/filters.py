@@ -36,19 +36,30 @@ def filter_after_watermark(parsed: DataFrame, watermark: Column,
     return parsed.where(after_watermark(F.col(ts_col), watermark, lookback))
 
 
-def filter_take_while(parsed: DataFrame, watermark: Column, session_col: str = "session_id",
-                      order_cols: tuple[str, ...] = ("page", "pos", "fetch_id"),
-                      ts_col: str = "start_date") -> DataFrame:
-    """Per session, records in feed order up to, not including, the first one at
-    or before the watermark.  Records without a start time neither pass nor stop.
+def with_take_while_flag(parsed: DataFrame, watermark: Column, flag: str = "_take",
+                         session_col: str = "session_id",
+                         order_cols: tuple[str, ...] = ("page", "pos", "fetch_id"),
+                         ts_col: str = "start_date") -> DataFrame:
+    """Adds ``flag``: true for records the stop rule takes.  Per session, records
+    in feed order are taken up to, not including, the first one at or before
+    the watermark; records without a start time neither pass nor stop.
 
     The first stopping position per session is a grouped minimum (partially
     aggregated before the shuffle), joined back on the session key.
     """
     order = F.struct(*[F.col(c) for c in order_cols])
-    dated = parsed.where(F.col(ts_col).isNotNull())
-    stops = (dated.where(watermark.isNotNull() & (F.col(ts_col) <= watermark))
+    ts = F.col(ts_col)
+    stops = (parsed.where(ts.isNotNull() & watermark.isNotNull() & (ts <= watermark))
              .groupBy(session_col).agg(F.min(order).alias("_stop")))
-    joined = dated.join(stops, session_col, "left")
-    kept = joined.where(F.col("_stop").isNull() | (order < F.col("_stop")))
-    return kept.drop("_stop")
+    joined = parsed.join(stops, session_col, "left")
+    take = ts.isNotNull() & (F.col("_stop").isNull() | (order < F.col("_stop")))
+    return joined.withColumn(flag, take).drop("_stop").select(*parsed.columns, flag)
+
+
+def filter_take_while(parsed: DataFrame, watermark: Column, session_col: str = "session_id",
+                      order_cols: tuple[str, ...] = ("page", "pos", "fetch_id"),
+                      ts_col: str = "start_date") -> DataFrame:
+    """The feed stop rule as a filter: per session, records in feed order up
+    to, not including, the first one at or before the watermark."""
+    flagged = with_take_while_flag(parsed, watermark, "_take", session_col, order_cols, ts_col)
+    return flagged.where(F.col("_take")).drop("_take")

@@ -13,13 +13,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailcount.functions.time import ntz_literal
-from trailcount.operators.filters import filter_after_watermark, filter_take_while
+from trailcount.operators.clean import clean_activities
+from trailcount.operators.filters import after_watermark, with_take_while_flag
 from trailcount.operators.quality import unusable_values
-from trailcount.plans.batches import (
-    FEED_KEYS, cleaned_feed, latest_feed_copies, parsed_feed, with_reason,
-)
+from trailcount.plans.batches import FEED_CONTEXT, FEED_KEYS, latest_feed_copies, parsed_feed, with_reason
 from trailcount.schema import STORE_NAMES
 from trailcount.sinks import HistoryTable, StoreTable, new_run_folder, remove_own_folder
 
@@ -42,23 +42,44 @@ def select_new(parsed: DataFrame, watermark: dt.datetime | None, rule: str = "af
                lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Records newer than the watermark: 'after' compares each record's start
     time; 'take_while' stops each pull at its first record at or before it."""
+    return with_new_flag(parsed, watermark, rule, lookback).where(F.col("_new")).drop("_new")
+
+
+def with_new_flag(parsed: DataFrame, watermark: dt.datetime | None, rule: str = "after",
+                  lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Adds ``_new``: whether the rule takes the record (see select_new)."""
     wm = ntz_literal(watermark)
     if rule == "after":
-        return filter_after_watermark(parsed, wm, lookback)
+        return parsed.withColumn("_new", after_watermark(F.col("start_date"), wm, lookback))
     if rule == "take_while":
-        return filter_take_while(parsed, wm)
+        return with_take_while_flag(parsed, wm, "_new")
     raise ValueError(f"unknown rule {rule!r}")
 
 
+def feed_load_records(pages: DataFrame, watermark: dt.datetime | None, *, rule: str = "after",
+                      lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """One pass over the feed: every rejected record, and every usable record the
+    rule takes, cleaned, with ``reason`` ('no_id', 'no_date', or NULL for a
+    record to load) and the raw id text as ``raw_id``."""
+    parsed = with_new_flag(with_reason(parsed_feed(pages)), watermark, rule, lookback)
+    keep = parsed.where(F.col("reject").isNotNull() | F.col("_new"))
+    keep = keep.withColumnsRenamed({"reject": "reason"}).withColumn("raw_id", F.col("id"))
+    return clean_activities(keep, keys=FEED_KEYS, extra=(*FEED_CONTEXT, "record_athlete_id", "reason", "raw_id"))
+
+
 def feed_load_batch(pages: DataFrame, watermark: dt.datetime | None, *, rule: str = "after",
                     lookback: dt.timedelta = dt.timedelta(0)) -> tuple[DataFrame, DataFrame]:
     """(batch, rejected): the store rows to load and the rejected records."""
-    parsed = parsed_feed(pages)
-    chosen = select_new(parsed, watermark, rule, lookback)
-    rejected = with_reason(parsed).where(F.col("reject").isNotNull()).select(
-        *FEED_KEYS, "session_id", "page", F.col("reject").alias("reason"), "id")
-    batch = latest_feed_copies(cleaned_feed(chosen)).select(*STORE_NAMES)
-    return batch, rejected
+    return split_load_records(feed_load_records(pages, watermark, rule=rule, lookback=lookback))
+
+
+def split_load_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(batch, rejected) of feed_load_records rows: one current copy per id of the
+    records to load, and the rejected records."""
+    batch = latest_feed_copies(records.where(F.col("reason").isNull()).drop("reason", "raw_id"))
+    rejected = records.where(F.col("reason").isNotNull()).select(
+        *FEED_KEYS, "session_id", "page", "reason", F.col("raw_id").alias("id"))
+    return batch.select(*STORE_NAMES), rejected
 
 
 def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, history: HistoryTable,
@@ -71,6 +92,10 @@ def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, h
     the batch (earlier rows are erased, as a plain table overwrite does).  An
     empty batch writes nothing, not even a history row.  Rejected records are
     written to a quarantine folder and counted by reason.
+
+    The feed is parsed once: rejected and chosen records are written together
+    to a work table, partitioned by kind, and the quarantine and the batch are
+    read from their own partitions of it.
     """
     work = work or new_run_folder(spark, "load")
     wm_row = history.watermark().first()
@@ -79,7 +104,14 @@ def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, h
         bad = unusable_values(parsed_feed(pages))
         if not bad.isEmpty():
             raise StrictLoadError(f"{bad.count()} unusable values; first: {bad.first()}")
-    batch, rejected = feed_load_batch(pages, watermark, rule=rule, lookback=lookback)
+    records_path = f"{work}/records"
+    records = feed_load_records(pages, watermark, rule=rule, lookback=lookback)
+    (records.withColumn("kind", F.when(F.col("reason").isNull(), "load").otherwise("rejected"))
+     .write.mode("overwrite").partitionBy("kind").parquet(records_path))
+    staged_records = spark.read.schema(
+        T.StructType(records.schema.fields + [T.StructField("kind", T.StringType())])).parquet(records_path)
+    batch, _ = split_load_records(staged_records.where(F.col("kind") == "load").drop("kind"))
+    _, rejected = split_load_records(staged_records.where(F.col("kind") == "rejected").drop("kind"))
     quarantine = f"{work}/quarantine"
     rejected.write.mode("overwrite").parquet(quarantine)
     counts = {r["reason"]: r["n"] for r in spark.read.parquet(quarantine).groupBy("reason")
@@ -91,6 +123,7 @@ def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, h
     n = staged.count()
     result = LoadResult(watermark, n, 0, counts, False, quarantine)
     if n == 0:
+        remove_own_folder(spark, records_path)
         return result
     if mode == "upsert":
         result.rows_written = store.upsert(staged, staging=f"{work}/staging")
@@ -101,6 +134,7 @@ def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, h
     history.append(run_at)
     result.history_written = True
     remove_own_folder(spark, batch_path)
+    remove_own_folder(spark, records_path)
     return result
 
 
