@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from tests import feed_reference as R
+from tests import plain_feed as R
 from trailcount import jobs
 from trailcount.plans import audits
 from trailcount.plans.load import incremental_load

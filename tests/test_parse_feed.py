@@ -1,12 +1,12 @@
 """Feed parsing and cleaning checked record by record against a plain-Python
-reading of the same pages (tests/feed_reference.py)."""
+reading of the same pages (tests/plain_feed.py)."""
 
 import math
 
 import pandas as pd
 import pytest
 
-from tests import feed_reference as R
+from tests import plain_feed as R
 from trailcount import jobs
 
 DATASETS = ["sf0.01", "odd"]
