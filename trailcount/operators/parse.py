@@ -96,27 +96,27 @@ def flatten_leaves(records: DataFrame, keys: Sequence[str] = ("file_name", "line
     """One row per leaf: path (keys joined by '.') and value (JSON text as written,
     strings unquoted, arrays as JSON, JSON null as NULL).
 
-    Nested objects are expanded level by level; arrays are leaves.  Each level
-    is a narrow explode, so the work stays row-local.  ``max_depth`` bounds
-    the unrolled plan; an object nested deeper is kept as one leaf holding its
-    JSON text.
+    Nested objects are expanded level by level in one pipeline of explodes: at
+    each level an object becomes its entries and any other value passes
+    through as itself, so the records are read and parsed once and every
+    step stays row-local.  ``max_depth`` bounds the unrolled plan; an object
+    nested deeper is kept as one leaf holding its JSON text.  An empty nested
+    object has no leaves.
     """
-    level = records.select(*keys, F.explode(F.try_variant_get(F.col("record"), "$", "map<string,variant>"))
-                           .alias("path", "value"))
-    leaves = []
+    def entries(v):
+        return F.try_variant_get(v, "$", "map<string,variant>")
+
+    rows = records.select(*keys, F.explode(entries(F.col("record"))).alias("path", "value"))
     for _ in range(max_depth):
-        obj = F.schema_of_variant(F.col("value")).startswith("OBJECT")
-        leaves.append(level.where(~obj))
-        level = level.where(obj).select(
-            *keys, "path", F.explode(F.try_variant_get(F.col("value"), "$", "map<string,variant>"))
-            .alias("k", "v")).select(*keys, F.concat_ws(".", "path", "k").alias("path"), F.col("v").alias("value"))
-    leaves.append(level)
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
+        v, path = F.col("value"), F.col("path")
+        children = F.transform(F.map_entries(entries(v)), lambda e: F.struct(
+            F.concat_ws(".", path, e["key"]).alias("path"), e["value"].alias("value")))
+        itself = F.array(F.struct(path.alias("path"), v.alias("value")))
+        rows = rows.select(*keys, F.explode(F.coalesce(children, itself)).alias("n")).select(
+            *keys, F.col("n.path").alias("path"), F.col("n.value").alias("value"))
     v = F.col("value")
     text = F.when(~F.is_variant_null(v), value_text(F.try_variant_get(v, "$", "string")))
-    return out.select(*keys, "path", text.alias("value"))
+    return rows.select(*keys, "path", text.alias("value"))
 
 
 __all__ = ["raw_value", "key_text", "project_fields", "parse_activities", "read_schema_fields",
