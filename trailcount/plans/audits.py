@@ -60,26 +60,37 @@ def order_breaks(dated: DataFrame, pages_per_chunk: int = 1024) -> DataFrame:
 def feed_session_audit(pages: DataFrame, pages_per_chunk: int = 1024) -> DataFrame:
     """Per pull session: page rows, failures, unreadable bodies, records, distinct
     ids, whether the feed's end was reached, the last page, and how many
-    adjacent record pairs break newest-first order (see order_breaks)."""
-    rows = distinct_pages(pages).select(
+    adjacent record pairs break newest-first order (see order_breaks).
+
+    Bodies are parsed once, into a narrow table of one row per page with its
+    element count and each element's (id, start time).  That table is
+    checkpointed, so the three aggregations below read it instead of parsing
+    the bodies again.
+    """
+    def element_fields(e):
+        return F.struct(F.when(is_object(e), text_to_long(key_text(e, "id"))).alias("rid"),
+                        F.when(is_object(e), parse_start_date(key_text(e, "start_date"))).alias("sd"))
+
+    parsed = distinct_pages(pages).select(
         "session_id", "athlete_id", "page", "fetch_id", "http_status",
         F.when(F.col("http_status") == 200, elements_of(F.col("body"))).alias("elements"))
+    rows = parsed.select(
+        "session_id", "athlete_id", "page", "fetch_id", "http_status",
+        F.size("elements").alias("n_elements"),
+        F.transform("elements", element_fields).alias("elements")).checkpoint(eager=True)
+    readable = F.col("elements").isNotNull()
     per_page = rows.groupBy("session_id").agg(
         F.first("athlete_id").alias("athlete_id"),
         F.count(F.lit(1)).alias("page_rows"),
         F.count_if(F.col("http_status") != 200).alias("failed_rows"),
-        F.count_if((F.col("http_status") == 200) & F.col("elements").isNull()).alias("bad_bodies"),
-        F.sum(F.when(F.col("elements").isNotNull(), F.size("elements"))).cast("long").alias("records"),
-        F.coalesce(F.max(F.col("elements").isNotNull() & (F.size("elements") == 0)), F.lit(False)).alias("ended"),
+        F.count_if((F.col("http_status") == 200) & ~readable).alias("bad_bodies"),
+        F.sum(F.when(readable, F.col("n_elements"))).cast("long").alias("records"),
+        F.coalesce(F.max(readable & (F.col("n_elements") == 0)), F.lit(False)).alias("ended"),
         F.max("page").alias("max_page"),
     )
-    elems = rows.where(F.col("elements").isNotNull()).select(
-        "session_id", "page", "fetch_id", F.posexplode("elements").alias("pos0", "e"))
-    e = F.col("e")
-    recs = elems.select(
-        "session_id", "page", "fetch_id", "pos0",
-        F.when(is_object(e), text_to_long(key_text(e, "id"))).alias("rid"),
-        F.when(is_object(e), parse_start_date(key_text(e, "start_date"))).alias("sd"))
+    recs = rows.where(readable).select(
+        "session_id", "page", "fetch_id", F.posexplode("elements").alias("pos0", "e")).select(
+        "session_id", "page", "fetch_id", "pos0", F.col("e.rid").alias("rid"), F.col("e.sd").alias("sd"))
     ids = recs.groupBy("session_id").agg(F.count_distinct("rid").alias("distinct_ids"))
     breaks = order_breaks(recs.where(F.col("sd").isNotNull()), pages_per_chunk)
     out = per_page.join(ids, "session_id", "left").join(breaks, "session_id", "left")
