@@ -10,6 +10,8 @@ sub-folder per run.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -34,10 +36,17 @@ _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; every working folder goes below it."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder; every working folder goes below it.
+
+    A session that runs in one process and names none gets a temporary one.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailcount-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
