@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.llm.tables import KeyFilter, row_name, saved
+from trailcount.llm.tables import KeyFilter, join_counted, row_name, saved
 
 WINDOW_LINES = 3
 
@@ -31,9 +31,10 @@ def repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
         "doc", "at", F.xxhash64("w").alias("h1"), F.xxhash64(F.lit(1), "w").alias("h2"))
     windows = saved(windows, "line-windows")
     place = F.struct("doc", "at")
-    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        F.col("first") != F.col("last")).select("h1", "h2", "first")
-    later = windows.join(first, ["h1", "h2"]).where(place != F.col("first"))
+    first = saved(windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                                  F.count("*").alias("n")).where("first != last").drop("last"),
+                  "repeated-windows")
+    later = join_counted(windows, first, ["h1", "h2"], windows.count()).where(place != F.col("first"))
     return later.groupBy("doc").agg(F.collect_set("at").alias("starts")).select(
         "doc", F.array_distinct(F.flatten(F.transform(
             "starts", lambda at: F.sequence(at, at + window - 1)))).alias("lines"))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.llm.tables import KeyFilter, row_name, saved, utf8_texts
+from trailcount.llm.tables import KeyFilter, join_counted, row_name, saved, utf8_texts
 from trailcount.llm.text_names import U, Names, mix
 
 MIN_BYTES = 400
@@ -149,8 +149,8 @@ def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     twice = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     live = saved(KeyFilter(twice, "anchor").split(runs, F.col("anchor"))[0], "repeated-anchors")
 
-    contents = live.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("run"))
+    contents = saved(live.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("run")), "run-contents")
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("copies").alias("least"))
     unsettled = contents.join(anchors.where("contents > 1 and least = 1"), "anchor").groupBy("run.doc").agg(
         F.collect_list(F.struct("run.start", "run.n", "anchor", "contents",
@@ -162,8 +162,9 @@ def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
                                          "offsets binary, ranks binary")
     by_rank = ranked.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
         _repeated_starts, f"doc {doc_type}, start long, n long")
-    whole = live.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
-    return saved(whole.select("doc", "start", "n").unionByName(by_rank).groupBy("doc").agg(
+    whole = join_counted(live.withColumnRenamed("n", "starts"), contents.where("copies > 1").select(
+        "anchor", "content", F.col("copies").alias("n")), ["anchor", "content"], live.count())
+    return saved(whole.select("doc", "start", F.col("starts").alias("n")).unionByName(by_rank).groupBy("doc").agg(
         F.collect_set(F.struct("start", "n")).alias("spans")), "repeated-spans")
 
 

@@ -39,6 +39,18 @@ def row_name(row_id: str, text: str) -> Column:
     return F.struct(F.col(row_id).alias("id"), F.xxhash64(F.col(text)).alias("text"))
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], n_rows: int) -> DataFrame:
+    """Inner join with a table of distinct keys whose column ``n`` says how many of ``rows`` each one has.
+
+    Keys that hold over a thousandth of the rows, so fewer than a thousand keys, are broadcast:
+    their rows stay where they are instead of meeting in one task.
+    """
+    often = keys.where(F.col("n") > n_rows / 1000)
+    seldom = keys.where(F.col("n") <= n_rows / 1000)
+    others = rows.join(F.broadcast(often.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(often), on).unionByName(others.join(seldom, on))
+
+
 class KeyFilter:
     """A bit map of 4 MB at most that says which rows can have a partner in a table of keys.
 
