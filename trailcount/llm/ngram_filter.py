@@ -33,14 +33,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm.tables import saved, utf8_texts
+from trailcount.llm.tables import saved, text_parts, utf8_texts
 from trailcount.llm.text_names import U, mix, word_names
 
 END = U(0x5851F42D4C957F2D)
 PROBES = 8
 BITS_PER_ENTRY = PROBES / np.log(2)
 LEVEL_BASE = 1.5
-_FLUSH_WORDS = 4_000_000
+_FLUSH_WORDS = 3_000_000
+_LOOKUP_BYTES = 4 << 20
 _PARTS = "is_pair boolean, bucket int, names binary, counts binary"
 _SLICES = ("is_pair boolean, bucket int, names binary, counts binary, n long, total long, "
            "sizes array<long>, n_bytes long")
@@ -302,9 +303,7 @@ def score(docs: DataFrame, model: BigramModel, row_id: str = "doc_id", text: str
         last = k == len(model.segments) - 1
 
         def look_up(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
+            for batch in text_parts(batches, "text", _LOOKUP_BYTES):
                 n_words, found = _lookup(batch, shared.value, bits)
                 if "found" in batch.schema.names:
                     found = found + np.concatenate(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ def utf8_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
             yield value.as_py() or b""
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut into parts with at most ``max_bytes`` of text, or one row if it has more."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def row_name(row_id: str, text: str) -> Column:
     """A document's identity: its id and text. Rows equal in both are one document, written
     several times; equal or missing ids with different texts are different documents."""
