@@ -218,6 +218,8 @@ class BigramModel:
     """Corpus totals, and the table of words and filter slices by bucket."""
 
     slices: DataFrame
+    n_words: np.ndarray  # by bucket, like the next
+    filter_bytes: np.ndarray
     bucket_bits: int
     segments: list[tuple[int, int]]
     train_tokens: int
@@ -225,19 +227,19 @@ class BigramModel:
     exponent: float
 
     def load(self, first: int, end: int) -> Segment:
-        rows = self.slices.where(F.col("bucket").between(first, end - 1)).select(
-            "is_pair", "bucket", "names", "counts").toArrow()
-        words, counts, slices = [np.empty(0, U)], [np.empty(0)], {}
-        for row in sorted(rows.to_pylist(), key=lambda r: r["bucket"]):
-            if row["is_pair"]:
-                slices[row["bucket"]] = np.frombuffer(row["names"], np.uint8)
+        """Read a range of buckets, one of Spark's partitions at a time, straight into the segment's arrays."""
+        n_words, sizes = self.n_words[first:end], self.filter_bytes[first:end]
+        word_starts, starts = np.cumsum(n_words) - n_words, np.cumsum(sizes) - sizes
+        words, counts, bits = np.empty(n_words.sum(), U), np.empty(n_words.sum()), np.empty(sizes.sum(), np.uint8)
+        for row in self.slices.where(F.col("bucket").between(first, end - 1)).select(
+                "is_pair", "bucket", "names", "counts").toLocalIterator():
+            b = row.bucket - first
+            if row.is_pair:
+                bits[starts[b]:starts[b] + sizes[b]] = np.frombuffer(row.names, np.uint8)
             else:
-                words.append(np.frombuffer(row["names"], U))
-                counts.append(np.frombuffer(row["counts"], np.float64))
-        sizes = np.array([len(slices.get(b, b"")) for b in range(first, end)], np.int64)
-        bits = np.concatenate([np.empty(0, np.uint8), *(slices[b] for b in sorted(slices))])
-        return Segment(first, end, np.concatenate(words), np.concatenate(counts).astype(np.float64), bits,
-                       np.cumsum(sizes) - sizes, sizes * 8)
+                at = slice(word_starts[b], word_starts[b] + n_words[b])
+                words[at], counts[at] = np.frombuffer(row.names, U), np.frombuffer(row.counts, np.float64)
+        return Segment(first, end, words, counts, bits, starts, sizes * 8)
 
 
 def train(docs: DataFrame, text: str = "text", segment_bytes: int = 256 << 20) -> BigramModel:
@@ -247,17 +249,21 @@ def train(docs: DataFrame, text: str = "text", segment_bytes: int = 256 << 20) -
     parts = texts.mapInArrow(lambda batches: _count_parts(batches, bits), _PARTS)
     slices = saved(parts.groupBy("is_pair", "bucket").applyInArrow(_merge_bucket, _SLICES), "bigram-filter")
     sizes = slices.select("is_pair", "bucket", "n", "total", "sizes", "n_bytes").collect()
-    held = np.zeros(1 << bits, np.int64)
+    held, n_words, filter_bytes = np.zeros((3, 1 << bits), np.int64)
     by_size = np.zeros(64)
     for row in sizes:
         held[row.bucket] += row.n_bytes
         by_size[: len(row.sizes)] += row.sizes
+        if row.is_pair:
+            filter_bytes[row.bucket] = row.n_bytes
+        else:
+            n_words[row.bucket] = row.n
     segments, first = [], 0
     for b in range(1, len(held) + 1):
         if b == len(held) or held[first:b + 1].sum() > segment_bytes:
             segments.append((first, b))
             first = b
-    return BigramModel(slices, bits, segments, sum(r.total for r in sizes if not r.is_pair),
+    return BigramModel(slices, n_words, filter_bytes, bits, segments, sum(r.total for r in sizes if not r.is_pair),
                        sum(r.n for r in sizes if not r.is_pair),
                        _followers_exponent(by_size, sum(r.n for r in sizes if r.is_pair)))
 
