@@ -32,7 +32,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose texts are nearly equal."""
-    return simhash_dedup.simhash_groups(_table(spark, folder, "documents")).drop("text_hash")
+    return simhash_dedup.simhash_groups(_table(spark, folder, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,8 @@ END = U(0x5851F42D4C957F2D)
 PROBES = 8
 BITS_PER_ENTRY = PROBES / np.log(2)
 LEVEL_BASE = 1.5
-_FLUSH_WORDS = 3_000_000
-_LOOKUP_BYTES = 4 << 20
+_FLUSH_WORDS = 1_500_000
+_LOOKUP_BYTES = 2 << 20
 _PARTS = "is_pair boolean, bucket int, names binary, counts binary"
 _SLICES = ("is_pair boolean, bucket int, names binary, counts binary, n long, total long, "
            "sizes array<long>, n_bytes long")

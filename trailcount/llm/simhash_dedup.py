@@ -185,15 +185,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
             .mapInArrow(lambda batches: _link_groups(batches, max_distance), "a long, b long"))
 
 
-def simhash_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
-                   max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Every document's fingerprint and near-duplicate group.
-
-    Returns a row for each row of ``docs``: the id, ``text_hash`` (which tells rows apart that share an id),
-    ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest id in the group.
-    Null texts are empty; all texts without words are alike. A missing id takes part; a group of
-    missing ids only has a null ``component_id``. Repeated rows are repeated in the result.
-    """
+def _members(docs: DataFrame, row_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(id, hash, print, component, component_id) for each row, the component named by its smallest fingerprint."""
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in utf8_texts(batch.column("text"))], U)
@@ -209,10 +202,20 @@ def simhash_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     members = prints.join(component.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = members.join(least, "component").select("print", "component_id")
-    return found.join(groups, "print").select(
-        F.col("id").alias(row_id), F.col("hash").alias("text_hash"),
-        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.join(members.join(least, "component").drop("least"), "print")
+
+
+def simhash_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
+                   max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group.
+
+    Returns a row for each row of ``docs``: the id, ``fingerprint`` (16 hexadecimal digits) and
+    ``component_id``, the smallest id in the group. Null texts are empty; all texts without words are
+    alike. A missing id takes part; a group of missing ids only has a null ``component_id``. Repeated
+    rows are repeated in the result.
+    """
+    return _members(docs, row_id, text, shingle_words, max_distance).select(
+        F.col("id").alias(row_id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
@@ -222,9 +225,8 @@ def keep_one_of_each_group(docs: DataFrame, row_id: str = "doc_id", text: str =
     Of repeated rows one stays. Among rows without an id, and among different texts with one id,
     the smallest text hash stays. All columns are returned as they are.
     """
-    groups = saved(simhash_groups(docs, row_id, text, shingle_words, max_distance).select(
-        F.struct(F.col(row_id).alias("id"), F.col("text_hash").alias("text")).alias("doc"),
-        F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint")).alias("component")), "simhash-groups")
+    groups = saved(_members(docs, row_id, text, shingle_words, max_distance).select(
+        F.struct("id", F.col("hash").alias("text")).alias("doc"), "component"), "simhash-groups")
     order = F.struct(F.col("doc.id").isNull(), "doc.id", "doc.text")
     first = groups.groupBy("component").agg(F.min_by("doc", order).alias("first"), F.count("*").alias("n"))
     several = saved(groups.join(first.where("n > 1"), "component").groupBy("doc").agg(

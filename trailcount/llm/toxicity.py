@@ -139,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], row_id: str
     n, *positive = rows.agg(*size).first()
     counts = rows.mapInArrow(words_of, "word long, y array<int>").groupBy("word").agg(
         F.count("*").alias("n"), *(F.sum(F.col("y")[k]).alias(f"n_{k}") for k in range(len(categories))))
-    effect = F.greatest(F.lit(0.0), *(
+    effect = F.greatest(F.lit(0.0), F.lit(0.0), *(
         F.when(F.col("n") < n, F.pow(F.col(f"n_{k}") * F.lit(float(n)) - F.col("n") * F.lit(float(p)), 2) * n
                / (F.col("n") * (n - F.col("n")) * F.lit(float(p)) * F.lit(float(n - p))))
         for k, p in enumerate(positive) if p and p < n))
