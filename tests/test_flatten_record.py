@@ -6,6 +6,7 @@ import math
 import pandas as pd
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tests import plain_feed as R
 from trailcount import jobs
@@ -81,7 +82,6 @@ def test_flatten_depth_and_empty_objects(spark):
     got = {(r["line_no"], r["path"]): r["value"] for r in flatten_leaves(landed_objects(lines)).collect()}
     assert got == {(1, "a.b.c.d"): "1", (1, "f"): '[{"g":1}]', (1, "h"): None, (1, "i.j"): "[]",
                    (1, "i.k"): "x", (2, "x.y.z"): "2.50"}
-    capped = {(r["line_no"], r["path"]): r["value"]
-              for r in flatten_leaves(landed_objects(lines), max_depth=1).collect()}
-    assert capped[(1, "a.b")] == '{"c":{"d":1}}'
-    assert capped[(2, "x.y")] == '{"z":2.50}'
+    deep = lines.where("line_no = 1").withColumn("record", F.lit('{"k":' * 20 + "7" + "}" * 20))
+    assert [(r["path"], r["value"]) for r in flatten_leaves(landed_objects(deep)).collect()] == [
+        (".".join("k" * 20), "7")]

@@ -33,7 +33,7 @@ _NUMBER_RE = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infini
 # Re-serialised JSON holds the marker as the escape \u0001.
 _MARKED_IN_JSON_RE = r'"\\u0001([^"\\]*)"'
 # JSON number syntax for a whole text.
-JSON_NUMBER_RE = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+JSON_NUMBER_RE = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 NON_FINITE_WORDS = ["NaN", "Infinity", "-Infinity"]
 
 
@@ -62,17 +62,41 @@ def is_marked(value: Column) -> Column:
 def value_text(value: Column) -> Column:
     """The text of a parsed value as written: numbers without the marker,
     strings as decoded, objects and arrays as JSON text."""
-    return F.when(is_marked(value), F.substring(value, 2, 1 << 30)).otherwise(unmark_json(value))
+    return F.when(is_marked(value), F.substr(value, F.lit(2))).otherwise(unmark_json(value))
+
+
+def _enclosed(marked: Column) -> Column:
+    """The text as one field of an object, followed by another field.
+
+    Spark's readers ignore what follows a JSON value. Inside the object, anything
+    but white space after the value makes the text invalid or hides the last field.
+    """
+    return F.concat(F.lit('{"value":'), marked, F.lit(',"end":1}'))
+
+
+def parse_json_value(marked: Column) -> Column:
+    """VARIANT of a marked text that is one JSON value and nothing else; otherwise NULL."""
+    whole = F.try_parse_json(_enclosed(marked))
+    return F.when(F.try_variant_get(whole, "$.end", "int").isNotNull(), F.try_variant_get(whole, "$.value", "variant"))
 
 
 def parse_array_elements(marked: Column) -> Column:
-    """ARRAY<STRING> of the elements of a marked JSON array, NULL if it is not one."""
-    return F.from_json(marked, "array<string>")
+    """ARRAY<VARIANT> of the elements of a marked JSON array, NULL if the text is not one.
+
+    An object that repeats a key cannot become a VARIANT. Then the array is read element by
+    element, and such an object stays as a string that holds its text.
+    """
+    def read(element: str) -> Column:
+        parsed = F.from_json(_enclosed(marked), f"value array<{element}>, end int")
+        return F.when(parsed["end"].isNotNull(), parsed["value"])
+
+    return F.coalesce(read("variant"), F.transform(
+        read("string"), lambda text: F.coalesce(F.try_parse_json(text), text.cast("variant"))))
 
 
 def is_valid_json(marked: Column) -> Column:
     """True when marked text is one valid JSON value."""
-    return F.try_parse_json(marked).isNotNull()
+    return parse_json_value(marked).isNotNull()
 
 
 def is_json_number_text(text: Column) -> Column:

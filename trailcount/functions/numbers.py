@@ -46,7 +46,8 @@ def text_to_long(text: Column) -> Column:
     has_exp = text.rlike("[eE]")
     integer_part = F.regexp_extract(text, r"^-?[0-9]+", 0)
     plain = integer_part.try_cast("bigint")
-    scientific = text.try_cast("decimal(38,10)").try_cast("bigint")
+    # 18 decimals leave room for every BIGINT before them.
+    scientific = text.try_cast("decimal(38,18)").try_cast("bigint")
     return F.when(number, F.when(has_exp, scientific).otherwise(plain))
 
 
@@ -69,7 +70,7 @@ def speed_kmh(x: Column) -> Column:
 
 def is_integer_id_text(text: Column, was_number: Column) -> Column:
     """An id is usable when it is a JSON integer or a string of digits."""
-    return F.when(was_number, text.rlike(r"^-?[0-9]+$")).otherwise(text.rlike(r"^[0-9]+$"))
+    return F.when(was_number, text.rlike(r"^-?[0-9]+\z")).otherwise(text.rlike(r"^[0-9]+\z"))
 
 
 __all__ = [

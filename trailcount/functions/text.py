@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every shortest span that opens with ( or [ and ends at the next ) or ];
-# the brackets need not match.
-_BRACKETED_RE = r"[(\[].*?[)\]]"
+# Every shortest span that opens with ( or [ and ends at the next ) or ], also
+# across lines; the brackets need not match.
+_BRACKETED_RE = r"[(\[][^)\]]*[)\]]"
 
 
 def strip_timezone(tz: Column, trim: bool = False) -> Column:
@@ -20,7 +20,7 @@ def strip_timezone(tz: Column, trim: bool = False) -> Column:
     stripped = F.regexp_replace(tz, F.lit(_BRACKETED_RE), F.lit(""))
     if trim:
         return F.trim(stripped)
-    return F.substring(stripped, 2, 1 << 30)
+    return F.substr(stripped, F.lit(2))
 
 
 def fill_empty(text: Column) -> Column:

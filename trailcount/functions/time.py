@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly yyyy-MM-ddTHH:mm:ssZ with zero-padded fields.
-_START_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+_START_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def parse_start_date(text: Column) -> Column:
@@ -31,11 +31,6 @@ def format_timestamp(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
-def whole_seconds(ts: Column) -> Column:
-    """Drop the fraction of a timestamp."""
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
-
-
 def month_start(ts: Column) -> Column:
     """First day of the month of a timestamp, as DATE."""
     return F.trunc(ts.cast("date"), "month")

@@ -249,7 +249,7 @@ def report_yearly_by_athlete(spark, d):
 
 
 def create_views(spark, d):
-    monthly, yearly = reports.create_views(activities(spark, d), AS_OF)
+    monthly, yearly = reports.create_views(spark, f"parquet.`{d}/activities.parquet`", AS_OF)
     return spark.sql(f"SELECT * FROM {monthly} UNION ALL SELECT * FROM {yearly}")
 
 

@@ -91,23 +91,34 @@ def top_level_entries(records: DataFrame, keys: Sequence[str] = ("fetch_id", "po
         *keys, "key_name", F.is_variant_null("value").alias("is_null"))
 
 
-def flatten_leaves(records: DataFrame, keys: Sequence[str] = ("file_name", "line_no"),
-                   max_depth: int = 16) -> DataFrame:
+def nesting_depth(record: Column) -> Column:
+    """How many levels of braces a record has, those in arrays included."""
+    tokens = F.regexp_extract_all(F.to_json(record), F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}]'), 0)
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(state: Column, token: Column) -> Column:
+        now = state["now"] + F.when(token == "{", 1).when(token == "}", -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+
+    return F.aggregate(tokens, start, step)["most"]
+
+
+def flatten_leaves(records: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """One row per leaf: path (keys joined by '.') and value (JSON text as written,
     strings unquoted, arrays as JSON, JSON null as NULL).
 
     Nested objects are expanded level by level in one pipeline of explodes: at
     each level an object becomes its entries and any other value passes
-    through as itself, so the records are read and parsed once and every
-    step stays row-local.  ``max_depth`` bounds the unrolled plan; an object
-    nested deeper is kept as one leaf holding its JSON text.  An empty nested
-    object has no leaves.
+    through as itself, so every step stays row-local.  A first pass over the
+    records finds the deepest nesting, which is the number of levels.  An empty
+    nested object has no leaves.
     """
     def entries(v):
         return F.try_variant_get(v, "$", "map<string,variant>")
 
     rows = records.select(*keys, F.explode(entries(F.col("record"))).alias("path", "value"))
-    for _ in range(max_depth):
+    depth = records.agg(F.max(nesting_depth(F.col("record")))).first()[0] or 0
+    for _ in range(depth - 1):
         v, path = F.col("value"), F.col("path")
         children = F.transform(F.map_entries(entries(v)), lambda e: F.struct(
             F.concat_ws(".", path, e["key"]).alias("path"), e["value"].alias("value")))

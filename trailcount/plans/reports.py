@@ -57,9 +57,9 @@ def _report_aggs(exact_avg: bool) -> list[Column]:
     ]
 
 
-def calendar_end(as_of: dt.date | dt.datetime | str, months_after: int = 1) -> dt.date:
-    """First day of the month ``months_after`` months after as_of's month."""
-    d = as_datetime(as_of).date().replace(day=1)
+def calendar_end(as_of: dt.date | dt.datetime | str | None, months_after: int = 1) -> dt.date:
+    """First day of the month ``months_after`` months after as_of's month; today's (UTC) without ``as_of``."""
+    d = (as_datetime(as_of) if as_of else dt.datetime.now(dt.timezone.utc)).date().replace(day=1)
     m = d.month - 1 + months_after
     return d.replace(year=d.year + m // 12, month=m % 12 + 1)
 
@@ -92,7 +92,7 @@ def period_report(activities: DataFrame, grain: str = "month", *, keys: Sequence
                       *REPORT_NAMES[1:-1], F.lit(tag).alias("period_type"))
 
 
-def report_monthly(activities: DataFrame, as_of: str | dt.date | dt.datetime, *,
+def report_monthly(activities: DataFrame, as_of: str | dt.date | dt.datetime | None = None, *,
                    keys: Sequence[str] = (), start: str = CALENDAR_START, exact_avg: bool = False) -> DataFrame:
     """Monthly report over the calendar from ``start`` to the month after as_of's."""
     return period_report(activities, "month", keys=keys, start=start, end=calendar_end(as_of, 1),
@@ -104,7 +104,7 @@ def report_yearly(activities: DataFrame, *, keys: Sequence[str] = (), exact_avg:
     return period_report(activities, "year", keys=keys, exact_avg=exact_avg)
 
 
-def report_monthly_dense(activities: DataFrame, as_of: str | dt.date | dt.datetime, *,
+def report_monthly_dense(activities: DataFrame, as_of: str | dt.date | dt.datetime | None = None, *,
                          start: str = CALENDAR_START) -> DataFrame:
     """Monthly report with a row for every month from ``start`` to as_of's month.
 
@@ -131,12 +131,38 @@ def report_monthly_dense(activities: DataFrame, as_of: str | dt.date | dt.dateti
     return joined.select(*cols)
 
 
-def create_views(activities: DataFrame, as_of: str | dt.date | dt.datetime,
+_VIEW_SQL = """
+CREATE OR REPLACE TEMPORARY VIEW {name} AS
+SELECT date_format(start_date, '{label}') AS activity_period,
+       count(*) AS activity_count,
+       count_if(sport = 'RUN') AS run_count,
+       count_if(sport <> 'RUN') AS ride_count,
+       round(coalesce(sum(distance) FILTER (WHERE sport = 'RUN') / 1000, 0), 1) AS total_km_ran,
+       round(coalesce(sum(distance) FILTER (WHERE sport <> 'RUN') / 1000, 0), 1) AS total_km_rode,
+       round(sum(moving_time) / 3600, 1) AS total_time_hours,
+       round(sum(total_elevation_gain), 1) AS total_elevation_gain_meters,
+       sum(athlete_count) AS total_people_exercised_with,
+       sum(athlete_count) DIV count(athlete_count) AS avg_people_exercised_with,
+       sum(kudos_count) DIV count(kudos_count) AS avg_kudos,
+       round(coalesce(stddev_samp(kudos_count), 0), 1) AS std_kudos,
+       '{tag}' AS period_type
+FROM (SELECT *, upper(rtrim(type)) AS sport FROM {source})
+WHERE sport IN ('RUN', 'RIDE', 'VIRTUALRIDE'){bounds}
+GROUP BY 1
+"""
+
+
+def create_views(spark: SparkSession, source: str, as_of: str | dt.date | dt.datetime | None = None,
                  monthly: str = MONTHLY_VIEW, yearly: str = YEARLY_VIEW) -> tuple[str, str]:
-    """Register both reports as temporary views and return their names.
+    """Register both reports as temporary views over ``source`` and return their names.
 
-    A view is a plan, not a copy: it shows the source as it is when queried.
+    ``source`` is a table name or a path in the form parquet.`path`. The views are
+    SQL text, so they show the table as it is when queried, rows added later
+    included. Without ``as_of`` the calendar follows the current date.
     """
-    report_monthly(activities, as_of).createOrReplaceTempView(monthly)
-    report_yearly(activities).createOrReplaceTempView(yearly)
+    today = "current_date()" if as_of is None else f"DATE '{as_datetime(as_of).date()}'"
+    bounds = (f" AND start_date >= TIMESTAMP_NTZ '{CALENDAR_START}'"
+              f" AND start_date < trunc(add_months({today}, 2), 'MM')")
+    spark.sql(_VIEW_SQL.format(name=monthly, label="yyyy-MM", tag="Monthly", source=source, bounds=bounds))
+    spark.sql(_VIEW_SQL.format(name=yearly, label="yyyy", tag="Yearly", source=source, bounds=""))
     return monthly, yearly

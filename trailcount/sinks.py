@@ -102,12 +102,17 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COL, month_start(F.col("start_date")))
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Rows brought together by month, so each task writes few partition files. Spark
+    splits a month that is too large for one task."""
+    return rows.hint("rebalance", MONTH_COL)
+
+
 def rewrite_partitioned(activities: DataFrame, path: str) -> int:
     """Write the store partitioned by activity_month (NULL start dates get their
-    own partition).  Rows are clustered by month first, so each task writes few
-    partition files."""
+    own partition)."""
     rows = with_month(activities.select(*STORE_NAMES))
-    return replace_table(rows.repartition(MONTH_COL), path, partition_by=[MONTH_COL])
+    return replace_table(by_month(rows), path, partition_by=[MONTH_COL])
 
 
 def rewrite_partitioned_versioned(rows: DataFrame, path: str) -> int:
@@ -115,7 +120,7 @@ def rewrite_partitioned_versioned(rows: DataFrame, path: str) -> int:
     have = set(rows.columns)
     cols = STORE_NAMES + [F.col(n) if n in have else F.lit(None).cast(t).alias(n) for n, t in VERSION_COLUMNS]
     out = with_month(rows.select(*cols))
-    return replace_table(out.repartition(MONTH_COL), path, partition_by=[MONTH_COL])
+    return replace_table(by_month(out), path, partition_by=[MONTH_COL])
 
 
 @dataclass
@@ -168,10 +173,10 @@ class StoreTable:
         kept = stored.where(F.col(MONTH_COL).isin([m for m in touched if m is not None])
                             | (F.col(MONTH_COL).isNull() if None in touched else F.lit(False)))
         merged = kept.join(keys, key, "left_anti").select(*STORE_NAMES, *VERSION_NAMES, MONTH_COL).unionByName(batch)
-        written = replace_table(merged.repartition(MONTH_COL), staging, partition_by=[MONTH_COL])
+        written = replace_table(by_month(merged), staging, partition_by=[MONTH_COL])
         staged = spark.read.schema(STORE_FILE_SCHEMA).parquet(staging)
         present = {r[0] for r in staged.select(MONTH_COL).distinct().collect()}
-        (staged.repartition(MONTH_COL).write.mode("overwrite")
+        (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COL).parquet(self.path))
         empty = spark.createDataFrame([], T.StructType(STORE_FILE_SCHEMA.fields[:-1]))
         for month in set(touched) - present:
@@ -209,6 +214,9 @@ class HistoryTable:
         append_run(self.read(), run_at).write.mode("append").parquet(self.path)
 
     def create(self) -> None:
+        """Start an empty history; an existing one is left alone and is an error."""
+        if path_exists(self.spark, self.path):
+            raise FileExistsError(self.path)
         self.spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").parquet(self.path)
 
 
@@ -237,7 +245,7 @@ def insert_store_rows(activities: DataFrame, store: str) -> int:
     """Append store rows to a catalog table declared by create_tables; the month
     partition of each row is derived from its start_date."""
     rows = with_month(activities.select(*STORE_NAMES))
-    return write_counted(rows.repartition(MONTH_COL), lambda d: d.write.insertInto(store))
+    return write_counted(by_month(rows), lambda d: d.write.insertInto(store))
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> int:

@@ -28,7 +28,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def elements_of(body: Column) -> Column:
     """ARRAY<VARIANT> of the body's elements with numbers marked; NULL when the
     body is not a JSON array."""
-    return F.from_json(mark_numbers(body), "array<variant>")
+    return parse_array_elements(mark_numbers(body))
 
 
 def is_object(v: Column) -> Column:

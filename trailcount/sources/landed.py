@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.functions.json_text import mark_numbers
+from trailcount.functions.json_text import mark_numbers, parse_json_value
 from trailcount.sources.feed import is_object
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -22,7 +22,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def line_variant(text: Column) -> Column:
     """The line as a VARIANT with numbers marked; NULL when it is not valid JSON."""
-    return F.try_parse_json(mark_numbers(text))
+    return parse_json_value(mark_numbers(text))
 
 
 def landed_objects(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:

@@ -39,7 +39,9 @@ def landed_lines_stream(spark: SparkSession, landing_dir: str, *, name_depth: in
     path segments), line_no from 1, landed_at (file modification time, UTC,
     whole seconds) and record (the line's text)."""
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True))
+              .option("recursiveFileLookup", True)
+              # Files are taken however old their modification time is.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(
@@ -48,7 +50,7 @@ def landed_lines_stream(spark: SparkSession, landing_dir: str, *, name_depth: in
     name = F.regexp_extract("path", "((?:[^/]+/){%d}[^/]+)$" % (name_depth - 1), 1)
     landed_at = F.timestamp_add("SECOND", F.unix_seconds("mtime"), F.lit(_EPOCH).cast("timestamp_ntz"))
     # A final newline ends the last line; it does not start another one.
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(name.alias("file_name"), landed_at.alias("landed_at"),
                          F.posexplode(F.split(body, "\n")).alias("pos0", "record"))
     return lines.select("file_name", (F.col("pos0") + 1).cast("int").alias("line_no"), "landed_at", "record")
