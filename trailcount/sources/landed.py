@@ -28,7 +28,9 @@ def line_variant(text: Column) -> Column:
 def landed_objects(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Lines that are JSON objects: file_name, line_no, landed_at, record (VARIANT)."""
     rows = distinct_lines(lines) if dedupe else lines
-    parsed = rows.select("file_name", "line_no", "landed_at", line_variant(F.col("record")).alias("record"))
+    # explode() keeps the parse from being repeated for every field read from it.
+    parsed = rows.select("file_name", "line_no", "landed_at",
+                         F.explode(F.array(line_variant(F.col("record")))).alias("record"))
     return parsed.where(F.col("record").isNotNull() & is_object(F.col("record")))
 
 
