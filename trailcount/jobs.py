@@ -267,7 +267,7 @@ def sink_report_export(spark, d):
 def store_partitioned_rewrite(spark, d):
     path = new_run_folder(spark, "store-by-month")
     rewrite_partitioned(activities(spark, d), path)
-    return spark.read.parquet(path).select(*STORE_NAMES, "activity_month")
+    return StoreTable(spark, path).read().select(*STORE_NAMES, "activity_month")
 
 
 def create_tables_job(spark, d):

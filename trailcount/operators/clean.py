@@ -34,10 +34,6 @@ class SchemaMismatch(ValueError):
     """The input does not have exactly the loader's fields."""
 
 
-class StrictModeError(ValueError):
-    """Strict cleaning found values that lenient cleaning would turn into 0 or NULL."""
-
-
 def clean_non_finite(parsed: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Floating-point fields read as DOUBLE; +inf and -inf become NULL, NaN stays."""
     return parsed.select(*keys, *[drop_non_finite(text_to_double_raw(F.col(k))).alias(k) for k in DOUBLE_KEYS])

@@ -3,7 +3,8 @@ clean, write the store, then record the run.
 
 Order of writes: data first, history last.  A failure between the two leaves
 the watermark where it was, so the next run rebuilds the same batch; the
-upsert is idempotent, so replaying it gives the same store.
+upsert is idempotent, so replaying it gives the same store.  A load that stops
+while it writes the store is finished by the next one before that reads anything.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from trailcount.operators.filters import after_watermark, with_take_while_flag
 from trailcount.operators.quality import unusable_values
 from trailcount.plans.batches import FEED_CONTEXT, FEED_KEYS, latest_feed_copies, parsed_feed, with_reason
 from trailcount.schema import STORE_NAMES
-from trailcount.sinks import HistoryTable, StoreTable, new_run_folder, remove_own_folder
+from trailcount.sinks import HistoryTable, StoreTable, new_run_folder, path_exists, remove_own_folder
 
 
 class StrictLoadError(ValueError):
@@ -38,16 +39,10 @@ class LoadResult:
     quarantine_path: str | None = None
 
 
-def select_new(parsed: DataFrame, watermark: dt.datetime | None, rule: str = "after",
-               lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
-    """Records newer than the watermark: 'after' compares each record's start
-    time; 'take_while' stops each pull at its first record at or before it."""
-    return with_new_flag(parsed, watermark, rule, lookback).where(F.col("_new")).drop("_new")
-
-
 def with_new_flag(parsed: DataFrame, watermark: dt.datetime | None, rule: str = "after",
                   lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
-    """Adds ``_new``: whether the rule takes the record (see select_new)."""
+    """Adds ``_new``, whether the record is newer than the watermark: 'after' compares each
+    record's start time; 'take_while' stops each pull at its first record at or before it."""
     wm = ntz_literal(watermark)
     if rule == "after":
         return parsed.withColumn("_new", after_watermark(F.col("start_date"), wm, lookback))
@@ -67,12 +62,6 @@ def feed_load_records(pages: DataFrame, watermark: dt.datetime | None, *, rule:
     return clean_activities(keep, keys=FEED_KEYS, extra=(*FEED_CONTEXT, "record_athlete_id", "reason", "raw_id"))
 
 
-def feed_load_batch(pages: DataFrame, watermark: dt.datetime | None, *, rule: str = "after",
-                    lookback: dt.timedelta = dt.timedelta(0)) -> tuple[DataFrame, DataFrame]:
-    """(batch, rejected): the store rows to load and the rejected records."""
-    return split_load_records(feed_load_records(pages, watermark, rule=rule, lookback=lookback))
-
-
 def split_load_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(batch, rejected) of feed_load_records rows: one current copy per id of the
     records to load, and the rejected records."""
@@ -98,6 +87,7 @@ def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, h
     read from their own partitions of it.
     """
     work = work or new_run_folder(spark, "load")
+    store.finish_merge()
     wm_row = history.watermark().first()
     watermark = wm_row["watermark"] if wm_row else None
     if strict:
@@ -141,6 +131,8 @@ def incremental_load(spark: SparkSession, pages: DataFrame, store: StoreTable, h
 def initial_backfill(spark: SparkSession, pages: DataFrame, store: StoreTable, history: HistoryTable,
                      run_at: dt.datetime, work: str | None = None) -> LoadResult:
     """First run: create an empty history, load every valid record into a new
-    store, then write run 1."""
-    history.create()
+    store, then write run 1.  A retry goes on with the empty history that a failed
+    first run left."""
+    if not path_exists(spark, history.path) or not history.read().isEmpty():
+        history.create()
     return incremental_load(spark, pages, store, history, run_at, mode="replace", work=work)

@@ -13,6 +13,7 @@ import datetime as dt
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,6 +34,7 @@ STORE_FILE_SCHEMA = T.StructType(
                      else T.IntegerType()) for n, t in VERSION_COLUMNS]
     + [T.StructField(MONTH_COL, T.DateType())])
 _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MERGE_NOTE = "staging string, months array<date>"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -85,7 +87,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
     that reads ``path``.
     """
     def write(d: DataFrame) -> None:
-        w = d.write.mode("overwrite").format(fmt)
+        w = d.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(path)
@@ -125,14 +127,21 @@ def rewrite_partitioned_versioned(rows: DataFrame, path: str) -> int:
 
 @dataclass
 class StoreTable:
-    """The activity store as Parquet files partitioned by activity_month."""
+    """The activity store as Parquet files partitioned by activity_month.
+
+    One writer at a time. A merge that stops half-way is finished by the next one, or by
+    ``finish_merge``; until then some of its months may lack rows.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
         """Store rows with the optional version columns (NULL where a row was not
-        loaded by the landed-file stream) and the month partition column."""
+        loaded by the landed-file stream) and the month partition column.  A store
+        that was never written has no rows."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], STORE_FILE_SCHEMA)
         return self.spark.read.schema(STORE_FILE_SCHEMA).parquet(self.path)
 
     def read_rows(self) -> DataFrame:
@@ -151,15 +160,20 @@ class StoreTable:
         return self.merge(batch, key, staging, keep_version).rows_written
 
     def merge(self, batch: DataFrame, key: str = "activity_id", staging: str | None = None,
-              keep_version: bool = False) -> "MergeResult":
+              keep_version: bool = False, then: Callable[[list], None] | None = None) -> "MergeResult":
         """The upsert, also telling which months it rewrote.
 
         Touched months are the batch's months and the months that hold its
         keys (an edit can move a record to another month).  The merged months
         are written to a staging folder first, which cuts the lineage from the
         store, and then overwrite their partitions.
+
+        ``then`` is called with the touched months once they are in place, for
+        work that must follow every merge.  A note in the store names the
+        staging folder until ``then`` has returned; see finish_merge.
         """
         spark = self.spark
+        self.finish_merge(then)
         staging = staging or new_run_folder(spark, "upsert-staging")
         cols = STORE_NAMES + (VERSION_NAMES if keep_version else [])
         batch = with_month(batch.select(*cols))
@@ -174,16 +188,52 @@ class StoreTable:
                             | (F.col(MONTH_COL).isNull() if None in touched else F.lit(False)))
         merged = kept.join(keys, key, "left_anti").select(*STORE_NAMES, *VERSION_NAMES, MONTH_COL).unionByName(batch)
         written = replace_table(by_month(merged), staging, partition_by=[MONTH_COL])
-        staged = spark.read.schema(STORE_FILE_SCHEMA).parquet(staging)
+        self._note_merge(staging, touched)
+        self._put_in_place(staging, touched)
+        if then:
+            then(touched)
+        self._note_merge(None, [])
+        remove_own_folder(spark, staging)
+        return MergeResult(written, touched)
+
+    def finish_merge(self, then: Callable[[list], None] | None = None) -> list:
+        """Finish a merge that stopped after its months were staged, and return those months.
+
+        The staged months hold all their rows, so putting them in place again gives the
+        result of an undisturbed merge.  The staging folder of the stopped run is left as it is.
+        """
+        if not path_exists(self.spark, self._note_path):
+            return []
+        note = self.spark.read.schema(_MERGE_NOTE).parquet(self._note_path).where("staging IS NOT NULL").first()
+        if note is None:
+            return []
+        self._put_in_place(note.staging, note.months)
+        if then:
+            then(note.months)
+        self._note_merge(None, [])
+        return note.months
+
+    @property
+    def _note_path(self) -> str:
+        # Spark's readers pass over folders whose names start with an underscore.
+        return f"{self.path}/_merge/note"
+
+    def _note_merge(self, staging: str | None, months: list) -> None:
+        """Replace the note.  No merge is open while it is missing: an earlier one is complete
+        and the next one has not touched the store yet."""
+        note = self.spark.createDataFrame([(staging, months)], _MERGE_NOTE)
+        note.coalesce(1).write.mode("overwrite").parquet(self._note_path)
+
+    def _put_in_place(self, staging: str, months: list) -> None:
+        """Replace the given months by the staged ones; a month without staged rows becomes empty."""
+        staged = self.spark.read.schema(STORE_FILE_SCHEMA).parquet(staging)
         present = {r[0] for r in staged.select(MONTH_COL).distinct().collect()}
         (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COL).parquet(self.path))
-        empty = spark.createDataFrame([], T.StructType(STORE_FILE_SCHEMA.fields[:-1]))
-        for month in set(touched) - present:
+        empty = self.spark.createDataFrame([], T.StructType(STORE_FILE_SCHEMA.fields[:-1]))
+        for month in set(months) - present:
             name = _DEFAULT_PARTITION if month is None else month.isoformat()
             empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH_COL}={name}")
-        remove_own_folder(spark, staging)
-        return MergeResult(written, touched)
 
 
 @dataclass

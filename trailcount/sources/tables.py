@@ -14,11 +14,6 @@ def read_table(spark: SparkSession, path_or_name: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(path_or_name)
 
 
-def read_store(spark: SparkSession, path_or_name: str, fmt: str = "parquet") -> DataFrame:
-    """The activity store with its 25 columns in table order."""
-    return read_table(spark, path_or_name, fmt).select(*STORE_NAMES)
-
-
 def read_jdbc_store(spark: SparkSession, url: str, table: str, *, column: str | None = None,
                     lower: int | None = None, upper: int | None = None,
                     partitions: int | None = None, properties: dict | None = None) -> DataFrame:

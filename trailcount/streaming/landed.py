@@ -1,15 +1,17 @@
-"""Streams over a landing folder of JSON-lines files.
+"""Streams over landed lines.
+
+Each stream takes the lines as a streaming DataFrame with file_name, line_no (from 1),
+landed_at and record (the line's text).  They come from a folder of Parquet files with
+these columns (``landed_table_stream``), or from a folder of JSON-lines text files
+(``landed_lines_stream`` reads each file whole so that its lines keep their numbers, which
+suits upload files of up to some hundred MB).
 
 The file source records every file it has handed out in its checkpoint, so a
-file is processed once even when it lands twice under the same name, and a
-restart resumes after the last committed micro-batch.  Each file is read
-whole so that its lines keep their numbers; landing files are upload
-batches, small enough for one task each.  A file's modification time is its
-landing time.
+file is processed once, and a restart resumes after the last committed micro-batch.
 
 Every sink is written per micro-batch id with overwrite, so a micro-batch
 that is replayed after a failure replaces its own output instead of adding
-to it.
+to it.  A store merge that stopped half-way is finished first.
 """
 
 from __future__ import annotations
@@ -25,17 +27,29 @@ from trailcount.functions.time import seconds_between
 from trailcount.operators.parse import parse_activities
 from trailcount.plans.reports import report_monthly
 from trailcount.plans.batches import cleaned_landed, latest_landed_copies, parsed_landed, with_reason
-from trailcount.sinks import MONTH_COL, VERSION_NAMES, StoreTable, path_exists
+from trailcount.sinks import (
+    MONTH_COL, VERSION_NAMES, StoreTable, new_run_folder, path_exists, remove_own_folder,
+)
 from trailcount.sources.landed import bad_lines, landed_objects
 from trailcount.schema import REPORT_NAMES, REPORT_SCHEMA, STORE_NAMES
 
 _EPOCH = "1970-01-01 00:00:00"
 LATE_AFTER_SECONDS = 7 * 86400
+LINE_SCHEMA = "file_name string, line_no int, landed_at timestamp_ntz, record string"
+
+
+def landed_table_stream(spark: SparkSession, landing_dir: str, *,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming lines from Parquet files that hold them as rows."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def landed_lines_stream(spark: SparkSession, landing_dir: str, *, name_depth: int = 3,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of the landed files: file_name (the last ``name_depth``
+    """Streaming lines of JSON-lines text files: file_name (the last ``name_depth``
     path segments), line_no from 1, landed_at (file modification time, UTC,
     whole seconds) and record (the line's text)."""
     reader = (spark.readStream.format("text").option("wholetext", True)
@@ -63,8 +77,7 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
     return w.start()
 
 
-def parse_landed_stream(spark: SparkSession, landing_dir: str, raw_path: str, quarantine_path: str,
-                        checkpoint: str, **opts) -> StreamingQuery:
+def parse_landed_stream(lines: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
     """Parse each landed line into the raw table; empty or invalid lines go to
     the quarantine with their text."""
 
@@ -76,12 +89,14 @@ def parse_landed_stream(spark: SparkSession, landing_dir: str, raw_path: str, qu
         bad_lines(batch, dedupe=False).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         batch.unpersist()
 
-    return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint, handle)
+    return _run(lines, checkpoint, handle)
 
 
-def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batch_id: int) -> list:
+def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batch_id: int,
+                 then: Callable[[list], None] | None = None) -> list:
     """Upsert a micro-batch of landed lines into the store; returns the months
-    the upsert rewrote (empty when nothing was newer).
+    the upsert rewrote (empty when nothing was newer).  ``then`` is called with them
+    before the merge counts as complete, also for a merge that an earlier run left open.
 
     A micro-batch keeps the latest usable line per id; it replaces the stored
     copy only when it is newer than the version the store already holds (rows
@@ -89,6 +104,8 @@ def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batc
     depend on how files fall into micro-batches.  Rejected lines (not an
     object, no usable id, no start date) go to the quarantine.
     """
+    spark = store.spark
+    store.finish_merge(then)
     batch.persist()
     try:
         parsed = with_reason(parsed_landed_micro(batch))
@@ -106,9 +123,13 @@ def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batc
         newer = versioned.join(held, "activity_id", "left").where(
             F.col("held").isNull() | F.col("held")["_landed_at"].isNull()
             | (F.struct(*VERSION_NAMES) > F.col("held"))).drop("held")
-        if newer.isEmpty():
-            return []
-        return store.merge(newer, keep_version=True).months
+        # Written once: the merge reads it several times.
+        newer_path = new_run_folder(spark, "newer-versions")
+        newer.write.parquet(newer_path)
+        newer = spark.read.schema(newer.schema).parquet(newer_path)
+        months = [] if newer.isEmpty() else store.merge(newer, keep_version=True, then=then).months
+        remove_own_folder(spark, newer_path)
+        return months
     finally:
         batch.unpersist()
 
@@ -123,11 +144,9 @@ def upsert_micro_batch(store: StoreTable, quarantine_path: str) -> Callable[[Dat
     return handle
 
 
-def store_upsert_stream(spark: SparkSession, landing_dir: str, store: StoreTable, quarantine_path: str,
-                        checkpoint: str, **opts) -> StreamingQuery:
+def store_upsert_stream(lines: DataFrame, store: StoreTable, quarantine_path: str, checkpoint: str) -> StreamingQuery:
     """Upsert each micro-batch of landed lines into the store by activity_id."""
-    return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint,
-                upsert_micro_batch(store, quarantine_path))
+    return _run(lines, checkpoint, upsert_micro_batch(store, quarantine_path))
 
 
 def refresh_report_months(latest: StoreTable, months: list, report_path: str, as_of) -> None:
@@ -159,8 +178,22 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(report_path).select(*REPORT_NAMES)
 
 
-def report_monthly_stream(spark: SparkSession, landing_dir: str, latest: StoreTable, report_path: str,
-                          quarantine_path: str, checkpoint: str, as_of, **opts) -> StreamingQuery:
+def report_micro_batch(latest: StoreTable, report_path: str, quarantine_path: str,
+                       as_of) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler: upsert a micro-batch into ``latest`` and refresh the report's
+    touched months as part of that merge, so that a replay makes up for what is missing."""
+
+    def refresh(months: list) -> None:
+        refresh_report_months(latest, months, report_path, as_of)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_newer(latest, quarantine_path, batch, batch_id, then=refresh)
+
+    return handle
+
+
+def report_monthly_stream(lines: DataFrame, latest: StoreTable, report_path: str, quarantine_path: str,
+                          checkpoint: str, as_of) -> StreamingQuery:
     """Monthly report kept current over landed lines, each activity counted once
     in its latest version.
 
@@ -170,12 +203,7 @@ def report_monthly_stream(spark: SparkSession, landing_dir: str, latest: StoreTa
     their partitions of the report table are replaced, so the work per
     micro-batch follows the months it touches, not the whole history.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        months = upsert_newer(latest, quarantine_path, batch, batch_id)
-        refresh_report_months(latest, months, report_path, as_of)
-
-    return _run(landed_lines_stream(spark, landing_dir, **opts), checkpoint, handle)
+    return _run(lines, checkpoint, report_micro_batch(latest, report_path, quarantine_path, as_of))
 
 
 def parsed_landed_micro(batch: DataFrame) -> DataFrame:
@@ -184,13 +212,11 @@ def parsed_landed_micro(batch: DataFrame) -> DataFrame:
                             extra=("landed_at",), with_flags=True)
 
 
-def late_arrivals_stream(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                         **opts) -> StreamingQuery:
+def late_arrivals_stream(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Per landing day: usable lines, lines landed more than 7 days after the
     activity started, and the largest lag in days.  A streaming aggregation
     whose per-day state lives in the checkpoint; each micro-batch rewrites the
     (one row per day) result."""
-    lines = landed_lines_stream(spark, landing_dir, **opts)
     parsed = with_reason(parse_activities(landed_objects(lines, dedupe=False), keys=("file_name", "line_no"),
                                           extra=("landed_at",), with_flags=True))
     ok = parsed.where(F.col("reject").isNull()).select(
