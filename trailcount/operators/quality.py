@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.functions.json_text import mark_numbers, parse_array_elements
-from trailcount.functions.numbers import is_integer_id_text, text_to_double, text_to_long
+from trailcount.functions.numbers import is_integer_id_text, text_to_double
 from trailcount.functions.time import is_start_date_text, parse_start_date
 from trailcount.operators.parse import key_text, raw_value
-from trailcount.schema import DOUBLE_KEYS, NUMBER_KEYS
+from trailcount.schema import NUMBER_KEYS
 from trailcount.sources.feed import distinct_pages, elements_of, is_object, page_problem, record_json
 
 
@@ -39,22 +38,18 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
 
 
 def unusable_values(parsed_text: DataFrame, keys=("fetch_id", "pos")) -> DataFrame:
-    """Present, non-null values that lenient cleaning would turn into 0 or NULL.
+    """Present, non-null values that do not read as what their field holds: numbers that are
+    not finite or not in JSON syntax, and start dates not written yyyy-MM-ddTHH:mm:ssZ.
 
-    ``parsed_text`` holds the text of id, the 16 number keys and start_date.
+    ``parsed_text`` holds the text of id, the 16 number keys and start_date.  Only the form
+    counts: a number beyond an integer field's range and a day like 30 February are not listed.
     """
     checks = []
     for k in ["id", *NUMBER_KEYS]:
-        conv = text_to_double if k in DOUBLE_KEYS else text_to_long
-        if k == "id":
-            conv = text_to_double
-        bad = F.col(k).isNotNull() & conv(F.col(k)).isNull()
+        bad = F.col(k).isNotNull() & text_to_double(F.col(k)).isNull()
         checks.append(F.struct(F.lit(k).alias("field"), F.col(k).alias("value"), bad.alias("bad")))
     sd = F.col("start_date")
     checks.append(F.struct(F.lit("start_date").alias("field"), sd.alias("value"),
                            (sd.isNotNull() & ~is_start_date_text(sd)).alias("bad")))
     return (parsed_text.select(*keys, F.explode(F.filter(F.array(*checks), lambda s: s["bad"])).alias("c"))
             .select(*keys, "c.field", "c.value"))
-
-
-__all__ = ["quarantine_pages", "unusable_values", "mark_numbers", "parse_array_elements"]

@@ -18,9 +18,9 @@ FEED_CONTEXT = ("session_id", "athlete_id", "page", "fetched_at")
 LINE_KEYS = ("file_name", "line_no")
 
 
-def parsed_feed(pages: DataFrame) -> DataFrame:
+def parsed_feed(pages: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """parse_activities rows of a feed with page context and load flags."""
-    return parse_activities(feed_records(pages), keys=FEED_KEYS, extra=FEED_CONTEXT, with_flags=True)
+    return parse_activities(feed_records(pages, dedupe=dedupe), keys=FEED_KEYS, extra=FEED_CONTEXT, with_flags=True)
 
 
 def parsed_landed(lines: DataFrame) -> DataFrame:
@@ -47,8 +47,12 @@ def latest_feed_copies(cleaned: DataFrame) -> DataFrame:
 
 def dedupe_feed(pages: DataFrame) -> DataFrame:
     """One current record per activity from the whole feed, with the session,
-    the record's athlete and the fetch time of the chosen copy."""
-    rows = latest_feed_copies(cleaned_feed(parsed_feed(pages)))
+    the record's athlete and the fetch time of the chosen copy.
+
+    Repeated pages need no removal first, which would shuffle their bodies: of their
+    records one copy stays in any case.
+    """
+    rows = latest_feed_copies(cleaned_feed(parsed_feed(pages, dedupe=False)))
     return rows.select("session_id", F.col("record_athlete_id").alias("athlete_id"), "fetched_at", *STORE_NAMES)
 
 
