@@ -113,7 +113,8 @@ def late_upload_audit(pages: DataFrame, lines: DataFrame, activities: DataFrame,
         return ok.select(text_to_long(F.col("id")).alias("activity_id"), "start_date",
                          F.lit(source).alias("src"))
 
-    cands = usable(parsed_feed(pages), "feed").unionByName(usable(parsed_landed(lines), "landed"))
+    # Repeated pages change no minimum or maximum, so their bodies are not shuffled to remove them.
+    cands = usable(parsed_feed(pages, dedupe=False), "feed").unionByName(usable(parsed_landed(lines), "landed"))
     old = cands.where(F.col("start_date") <= wm)
     missing = old.join(activities.select("activity_id"), "activity_id", "left_anti")
     return missing.groupBy("activity_id").agg(
