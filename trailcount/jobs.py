@@ -30,7 +30,7 @@ from trailcount.plans.load import incremental_load, initial_backfill
 from trailcount.schema import REPORT_SCHEMA, STORE_NAMES
 from trailcount.sinks import (
     HistoryTable, StoreTable, create_tables, export_csv, insert_store_rows, new_run_folder, read_csv,
-    replace_table, rewrite_partitioned, watermark_of,
+    replace_table, rewrite_partitioned, shared_root, watermark_of,
 )
 from trailcount.functions.time import ntz_literal
 from trailcount.sources.feed import feed_records, paged_feed
@@ -172,8 +172,10 @@ def filter_after_watermark_job(spark, d):
 
 def filter_take_while_job(spark, d):
     wm = ntz_literal(watermark_value(spark, d))
-    p = parsed_feed(pages(spark, d))
-    return filter_take_while(p, wm).select("session_id", "page", "pos", "fetch_id", "id", "start_date")
+    # The stop rule reads its rows twice, so the parsed columns that it needs are kept.
+    shared_root(spark)
+    p = parsed_feed(pages(spark, d)).select("session_id", "page", "pos", "fetch_id", "id", "start_date").checkpoint()
+    return filter_take_while(p, wm)
 
 
 # --- feed and landed reductions ---------------------------------------------
