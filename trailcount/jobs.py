@@ -173,7 +173,7 @@ def filter_after_watermark_job(spark, d):
 def filter_take_while_job(spark, d):
     wm = ntz_literal(watermark_value(spark, d))
     # The stop rule reads its rows twice, so the parsed columns that it needs are kept.
-    shared_root(spark)
+    shared_root(spark)  # names the checkpoint folder of a local session
     p = parsed_feed(pages(spark, d)).select("session_id", "page", "pos", "fetch_id", "id", "start_date").checkpoint()
     return filter_take_while(p, wm)
 

@@ -13,6 +13,7 @@ from trailcount.functions.time import ntz_literal, parse_start_date
 from trailcount.operators.parse import key_text, top_level_entries
 from trailcount.plans.batches import parsed_feed, parsed_landed, with_reason
 from trailcount.schema import READ_KEYS, STORE_NAMES
+from trailcount.sinks import shared_root
 from trailcount.sources.feed import distinct_pages, elements_of, feed_records, is_object
 
 
@@ -67,6 +68,8 @@ def feed_session_audit(pages: DataFrame, pages_per_chunk: int = 1024) -> DataFra
     checkpointed, so the three aggregations below read it instead of parsing
     the bodies again.
     """
+    shared_root(pages.sparkSession)  # names the checkpoint folder of a local session
+
     def element_fields(e):
         return F.struct(F.when(is_object(e), text_to_long(key_text(e, "id"))).alias("rid"),
                         F.when(is_object(e), parse_start_date(key_text(e, "start_date"))).alias("sd"))
