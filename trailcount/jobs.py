@@ -10,6 +10,7 @@ The fixed parameters of the reports and loads are module constants.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from trailcount.operators.parse import (
     flatten_leaves, latlng_parts, parse_activities, project_fields, read_schema_fields,
 )
 from trailcount.operators.quality import quarantine_pages, unusable_values
-from trailcount.plans import audits, reports
+from trailcount.plans import athletes, audits, maps, reports, versions
 from trailcount.plans.batches import (
     cleaned_landed, dedupe_feed, landed_batch, latest_landed_copies, parsed_feed, parsed_landed,
 )
@@ -36,6 +37,8 @@ from trailcount.functions.time import ntz_literal
 from trailcount.sources.feed import feed_records, paged_feed
 from trailcount.sources.landed import distinct_lines, landed_objects
 
+log = logging.getLogger(__name__)
+
 AS_OF = dt.date(2026, 12, 31)
 RUN_AT = dt.datetime(2027, 1, 1, 6, 0, 0)
 LOOKBACK = dt.timedelta(days=7)
@@ -224,6 +227,41 @@ def store_duplicate_ids(spark, d):
     return audits.store_duplicate_ids(activities(spark, d))
 
 
+def deleted_at_source(spark, d):
+    return versions.deleted_at_source(pages(spark, d), lines(spark, d), activities(spark, d))
+
+
+def activity_history(spark, d):
+    return versions.activity_history(pages(spark, d), lines(spark, d))
+
+
+# --- athletes and maps ---------------------------------------------------------
+
+def personal_records(spark, d):
+    return athletes.personal_records(dedupe_feed(pages(spark, d)))
+
+
+def training_load(spark, d):
+    return athletes.training_load(dedupe_feed(pages(spark, d)))
+
+
+def overlapping_recordings(spark, d):
+    return athletes.overlapping_recordings(dedupe_feed(pages(spark, d)))
+
+
+def map_start_heatmap(spark, d):
+    return maps.start_heatmap(activities(spark, d))
+
+
+def map_route_points(spark, d):
+    """Points of all readable routes. The others are kept with their activity_id, in the
+    partition readable=false of the routes written."""
+    path = new_run_folder(spark, "routes")
+    routes = maps.current_routes(pages(spark, d))
+    routes.write.partitionBy("readable").parquet(path)
+    return maps.route_points(spark.read.schema(routes.schema).parquet(path).where("readable"))
+
+
 # --- reports -----------------------------------------------------------------
 
 def report_monthly(spark, d):
@@ -272,6 +310,14 @@ def store_partitioned_rewrite(spark, d):
     return StoreTable(spark, path).read().select(*STORE_NAMES, "activity_month")
 
 
+def store_repair(spark, d):
+    """Write the repaired store to a new folder, log its number of rows and return it."""
+    store = StoreTable(spark, f"{new_run_folder(spark, 'repair')}/activities")
+    written = store.replace(versions.repaired_store(pages(spark, d), lines(spark, d), activities(spark, d)))
+    log.info("repaired store: %d rows in %s", written, store.path)
+    return store.read_rows()
+
+
 def create_tables_job(spark, d):
     """Declare the store and run-history catalog tables in a fresh folder, fill
     them from the given tables and scan the store back through the catalog."""

@@ -23,9 +23,9 @@ def parsed_feed(pages: DataFrame, *, dedupe: bool = True) -> DataFrame:
     return parse_activities(feed_records(pages, dedupe=dedupe), keys=FEED_KEYS, extra=FEED_CONTEXT, with_flags=True)
 
 
-def parsed_landed(lines: DataFrame) -> DataFrame:
+def parsed_landed(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """parse_activities rows of landed lines that are JSON objects."""
-    return parse_activities(landed_objects(lines), keys=LINE_KEYS, extra=("landed_at",), with_flags=True)
+    return parse_activities(landed_objects(lines, dedupe=dedupe), keys=LINE_KEYS, extra=("landed_at",), with_flags=True)
 
 
 def with_reason(parsed: DataFrame) -> DataFrame:
