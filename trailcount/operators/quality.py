@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailcount.functions.json_text import is_marked
 from trailcount.functions.numbers import is_integer_id_text, text_to_double
 from trailcount.functions.time import is_start_date_text, parse_start_date
 from trailcount.operators.parse import key_text, raw_value
 from trailcount.schema import NUMBER_KEYS
-from trailcount.sources.feed import distinct_pages, elements_of, is_object, page_problem, record_json
+from trailcount.sources.feed import OK_STATUS, distinct_pages, elements_of, is_object, page_problem, record_json
 
 
 def quarantine_pages(pages: DataFrame) -> DataFrame:
@@ -19,22 +20,22 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     body).  Array elements: 'not_object', 'no_id', 'no_date' (raw = element as
     JSON text).  Good records and empty arrays give no row.
     """
-    rows = distinct_pages(pages)
-    reason = page_problem(F.col("http_status"), F.col("body"))
-    bad_pages = rows.select("fetch_id", F.lit(None).cast("int").alias("pos"), reason.alias("reason"),
-                            F.col("body").alias("raw")).where(F.col("reason").isNotNull())
-    elements = (rows.where(F.col("http_status") == 200)
-                .select("fetch_id", F.posexplode(elements_of(F.col("body"))).alias("pos0", "e")))
-    e = F.col("e")
-    id_raw = raw_value(e, "id")
-    id_ok = F.coalesce(is_integer_id_text(key_text(e, "id"), id_raw.startswith("\u0001")), F.lit(False))
-    date_ok = parse_start_date(key_text(e, "start_date")).isNotNull()
-    el_reason = (F.when(~is_object(e), F.lit("not_object")).when(~id_ok, F.lit("no_id"))
-                 .when(~date_ok, F.lit("no_date")))
-    bad_records = elements.select("fetch_id", (F.col("pos0") + 1).cast("int").alias("pos"),
-                                  el_reason.alias("reason"), record_json(e).alias("raw")
-                                  ).where(F.col("reason").isNotNull())
-    return bad_pages.unionByName(bad_records)
+    status, body, elements = F.col("http_status"), F.col("body"), F.col("elements")
+    # explode() keeps the parse from being repeated for every use of its result.
+    parsed = distinct_pages(pages).select("fetch_id", "http_status", "body", F.explode(F.array(
+        F.when(status == OK_STATUS, elements_of(body)))).alias("elements"))
+    items = parsed.select(
+        "fetch_id", page_problem(status, body, elements).alias("page_reason"),
+        F.when(elements.isNull(), body).alias("page_raw"), "elements").select(
+        "fetch_id", "page_reason", "page_raw", F.posexplode_outer("elements").alias("pos0", "e"))
+    e, is_page = F.col("e"), F.col("pos0").isNull()
+    id_ok = F.coalesce(is_integer_id_text(key_text(e, "id"), is_marked(raw_value(e, "id"))), F.lit(False))
+    record_reason = (F.when(~is_object(e), "not_object").when(~id_ok, "no_id")
+                     .when(parse_start_date(key_text(e, "start_date")).isNull(), "no_date"))
+    return items.withColumn("reason", F.when(is_page, F.col("page_reason")).otherwise(record_reason)).where(
+        "reason IS NOT NULL").select(
+        "fetch_id", (F.col("pos0") + 1).cast("int").alias("pos"), "reason",
+        F.when(is_page, F.col("page_raw")).otherwise(record_json(e)).alias("raw"))
 
 
 def unusable_values(parsed_text: DataFrame, keys=("fetch_id", "pos")) -> DataFrame:

@@ -67,15 +67,13 @@ def paged_feed(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_problem(status: Column, body: Column) -> Column:
+def page_problem(status: Column, body: Column, elements: Column) -> Column:
     """Why a page yields no records: 'status', 'null_body', 'bad_json',
-    'not_array'; NULL for a readable array (empty or not)."""
-    marked = mark_numbers(body)
-    elements = parse_array_elements(marked)
+    'not_array'; NULL for a readable array (empty or not).  ``elements`` is elements_of(body)."""
     return (
         F.when(status != OK_STATUS, F.lit("status"))
         .when(body.isNull(), F.lit("null_body"))
         .when(elements.isNotNull(), F.lit(None).cast("string"))
-        .when(~is_valid_json(marked), F.lit("bad_json"))
+        .when(~is_valid_json(mark_numbers(body)), F.lit("bad_json"))
         .otherwise(F.lit("not_array"))
     )
