@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from tests.llm.conftest import words
 from trailcount.llm import line_dedup, ngram_filter, packing, repeated_text, sentence_pieces, simhash_dedup
 
 
@@ -134,6 +136,35 @@ def test_repeated_bytes_equal_a_count_of_all_strings(odd_docs, odd_texts, size):
     assert sum(r.n_removed for r in rows) > 0
 
 
+def test_no_task_holds_all_documents_that_share_a_passage(spark, monkeypatch):
+    rng, n = random.Random(3), 400
+    passage = words(rng, 90)[:450]
+    docs = spark.createDataFrame([(i, f"{words(rng, 60)} {passage} {words(rng, 60)}") for i in range(n)],
+                                 "doc_id long, text string").repartition(8)
+    frame = type(docs)
+    whole = frame.mapInArrow
+
+    def in_small_tasks(df, function, schema):
+        def checked(batches):
+            def counted():
+                rows = 0
+                for batch in batches:
+                    rows += batch.num_rows
+                    assert rows < n / 2, "one task reads the rows of half of the documents"
+                    yield batch
+            return function(counted())
+        return whole(df, checked, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", in_small_tasks)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = repeated_text.repeated_spans(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spans) == n
+    assert all(sum(s.n for s in r.spans) >= 51 for r in spans)
+
+
 def test_cut_texts_keep_their_rows_and_whole_characters(odd_docs):
     cut = repeated_text.without_repeats(odd_docs)
     assert cut.columns == odd_docs.columns

@@ -15,7 +15,8 @@ equal anchors, and one anchor serves a run of neighbouring starts. Then
 3. only for the other runs, and one run of each content that shares their anchor, are
    the ranks at full length formed from pairs of half-length ranks and compared.
 
-Starts of an anchor with very many different contents are dealt to several groups by their rank.
+Equal ranks are counted before they are shuffled, and the starts of very frequent ones stay where they
+are, so a passage that very many documents share does not meet in one task.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ from trailcount.llm.text_names import U, Names, mix
 
 MIN_BYTES = 400
 _PLACE = U(0xFFFFFFFF)
-_GROUP_CONTENTS = 8192
 
 
 def sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,58 +80,37 @@ def _runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Reco
 
 
 def _ranked(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Full-length ranks of the runs to settle, a row for each run and group."""
-    names = ["anchor", "part", "doc", "start", "open", "offsets", "ranks"]
+    """Full-length ranks of the runs to settle, by start."""
     for batch in batches:
         rows = []
         for row, (text, runs) in enumerate(zip(utf8_texts(batch.column("text")), batch.column("runs").to_pylist(),
                                                strict=True)):
             half = Names(text).all_of_length((min_bytes + 1) // 2)
             for run in runs:
-                offsets = np.arange(run["n"])
-                ranks = full_ranks(half, run["start"] + offsets, min_bytes)
-                parts = -(-run["contents"] // _GROUP_CONTENTS)
-                part = (ranks % U(parts)).astype(np.int64) if parts > 1 else np.zeros(len(ranks), np.int64)
-                for p in np.unique(part):
-                    rows.append((row, run["anchor"], p, run["start"], run["open"],
-                                 offsets[part == p].astype(np.uint32).tobytes(), ranks[part == p].tobytes()))
+                ranks = full_ranks(half, run["start"] + np.arange(run["n"]), min_bytes)
+                rows.append((row, run["anchor"], run["start"], run["open"], ranks.view(np.int64)))
         if rows:
-            row, anchor, part, start, unsettled, offsets, ranks = zip(*rows, strict=True)
+            row, anchor, start, unsettled, ranks = zip(*rows, strict=True)
+            ends = np.cumsum([0, *map(len, ranks)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor, pa.int64()), pa.array(part, pa.int64()), batch.column("doc").take(pa.array(row)),
-                 pa.array(start, pa.int64()), pa.array(unsettled, pa.bool_()), pa.array(offsets, pa.binary()),
-                 pa.array(ranks, pa.binary())], names=names)
-
-
-def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of starts whose full rank occurs twice; rows come sorted by group."""
-    def settle(rows: pa.Table) -> pa.RecordBatch:
-        ranks = [np.frombuffer(x.as_py(), U) for x in rows["ranks"]]
-        row = np.repeat(np.arange(len(ranks)), [len(r) for r in ranks])
-        start = rows["start"].to_numpy()[row] + np.concatenate(
-            [np.frombuffer(x.as_py(), np.uint32) for x in rows["offsets"]]).astype(np.int64)
-        _, back, n = np.unique(np.concatenate(ranks), return_inverse=True, return_counts=True)
-        hit = (n[back] > 1) & rows["open"].to_numpy(zero_copy_only=False)[row]
-        row, start = row[hit], start[hit]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(start) != 1) | (np.diff(row) != 0)])[: len(start)])
-        return pa.RecordBatch.from_arrays(
-            [rows["doc"].combine_chunks().take(pa.array(row[first])), pa.array(start[first]),
-             pa.array(np.diff(np.append(first, len(start))))], names=["doc", "start", "n"])
-
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([held, rows]) if held else rows
-        if not rows.num_rows:
-            continue
-        keys = np.stack([rows["anchor"].to_numpy(), rows["part"].to_numpy()])
-        before = np.flatnonzero((keys != keys[:, -1:]).any(0))
-        cut = before[-1] + 1 if len(before) else 0
-        if cut:
-            yield settle(rows.slice(0, cut))
-        held = rows.slice(cut)
-    if held:
-        yield settle(held)
+                [pa.array(anchor, pa.int64()), batch.column("doc").take(pa.array(row)), pa.array(start, pa.int64()),
+                 pa.array(unsettled, pa.bool_()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ranks)))],
+                names=["anchor", "doc", "start", "open", "ranks"])
+
+
+def _repeated_by_rank(ranked: DataFrame) -> DataFrame:
+    """(doc, start, n): for each open run with repeated ranks, the starts from the first such rank to the last."""
+    repeated = saved(ranked.select("anchor", F.explode("ranks").alias("rank")).groupBy("anchor", "rank").agg(
+        F.count("*").alias("n")).where("n > 1"), "repeated-ranks")
+    starts = ranked.where("open").select("doc", "start", "anchor", F.posexplode("ranks").alias("offset", "rank"))
+    likely = KeyFilter(repeated, "rank").split(starts, F.col("rank"))[0]
+    n_repeated = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    first, last = F.min("offset"), F.max("offset")
+    return join_counted(likely, repeated, ["anchor", "rank"], n_repeated).groupBy("doc", "start").agg(
+        first.alias("first"), last.alias("last")).select(
+        "doc", (F.col("start") + F.col("first")).alias("start"),
+        (F.col("last") - F.col("first") + 1).cast("long").alias("n"))
 
 
 def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
@@ -139,8 +118,9 @@ def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     """Where strings of ``min_bytes`` bytes that occur more than once start, by document.
 
     Returns (doc, spans): the document's id and text hash, and an array of (start, n): n
-    neighbouring starts. Texts are UTF-8 bytes; a null or short text has none. No string crosses
-    documents. Occurrences may overlap. Repeated rows are copies of each other.
+    neighbouring starts. The first and the last one repeat; strings that start between them may be new as a
+    whole, but each of their bytes lies in a repeated one. Texts are UTF-8 bytes; a null or short text has none.
+    No string crosses documents. Occurrences may overlap. Repeated rows are copies of each other.
     """
     rows = docs.select(row_name(row_id, text).alias("doc"), F.col(text).cast("string").alias("text"))
     doc_type = rows.schema["doc"].dataType.simpleString()
@@ -151,20 +131,18 @@ def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
     contents = saved(live.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("run")), "run-contents")
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("copies").alias("least"))
-    unsettled = contents.join(anchors.where("contents > 1 and least = 1"), "anchor").groupBy("run.doc").agg(
-        F.collect_list(F.struct("run.start", "run.n", "anchor", "contents",
-                                (F.col("copies") == 1).alias("open"))).alias("runs"))
+    anchors = saved(contents.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where(
+        "n > 1 and least = 1").select("anchor", "n"), "mixed-anchors")
+    unsettled = join_counted(contents, anchors, ["anchor"], contents.count()).groupBy("run.doc").agg(
+        F.collect_list(F.struct("run.start", "run.n", "anchor", (F.col("copies") == 1).alias("open"))).alias("runs"))
     unsettled = saved(unsettled, "unsettled-runs")
-    ranked = KeyFilter(unsettled, "doc").split(rows, F.col("doc"))[0].dropDuplicates(["doc"]).join(
+    ranked = saved(KeyFilter(unsettled, "doc").split(rows, F.col("doc"))[0].dropDuplicates(["doc"]).join(
         unsettled, "doc").mapInArrow(
-        lambda b: _ranked(b, min_bytes), f"anchor long, part long, doc {doc_type}, start long, open boolean, "
-                                         "offsets binary, ranks binary")
-    by_rank = ranked.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
-        _repeated_starts, f"doc {doc_type}, start long, n long")
+        lambda b: _ranked(b, min_bytes), f"anchor long, doc {doc_type}, start long, open boolean, ranks array<long>"),
+        "full-ranks")
     whole = join_counted(live.withColumnRenamed("n", "starts"), contents.where("copies > 1").select(
         "anchor", "content", F.col("copies").alias("n")), ["anchor", "content"], live.count())
-    return saved(whole.select("doc", "start", F.col("starts").alias("n")).unionByName(by_rank).groupBy("doc").agg(
+    return saved(whole.select("doc", "start", F.col("starts").alias("n")).unionByName(_repeated_by_rank(ranked)).groupBy("doc").agg(
         F.collect_set(F.struct("start", "n")).alias("spans")), "repeated-spans")
 
 
