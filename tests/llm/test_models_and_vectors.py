@@ -32,6 +32,19 @@ def test_chain_finds_held_out_texts(spark, odd_docs, no_docs):
     assert {tuple(r.scores) for r in untrained.score(odd_docs).collect()} == {(0.5, 0.5)}
 
 
+def test_words_of_one_category_do_not_push_out_those_of_another(spark):
+    # Made-up texts: 20 words tell quality without fail, and "zork" tells the toxic ones apart less surely.
+    rows = []
+    for i in range(400):
+        good, rude = i % 2, i % 5 == 0
+        marks = [f"{'fine' if good else 'junk'}{k}" for k in range(10)]
+        rows.append((i, " ".join([*marks, "zork" if rude else "calm" if i % 7 else "zork"]), good, int(rude)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    chain = toxicity.train(table.select("doc_id", "text"), table.drop("text"), ["quality", "toxic"], max_words=8)
+    assert [len(own) for own in chain.telling] == [8, 2]
+    assert chain.of(b"fine0 fine1 zork")[1] > 0.5 > chain.of(b"fine0 fine1 calm")[1]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)

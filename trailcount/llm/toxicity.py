@@ -1,13 +1,14 @@
 """Toxicity scores by a chain of linear classifiers.
 
-The categories are predicted one after another. Each category's logistic regression sees which
+The categories are predicted one after another. Each category's logistic regression sees which of its
 telling words a text holds and the probabilities of the categories before it. While training,
 these probabilities come from models that did not see the row (out-of-fold predictions),
 so later models do not learn to trust earlier ones more than they deserve.
 
-Telling words are those whose presence depends most on a category (chi-squared test over the
-labelled rows). A labelled row then shrinks to one bit for each of them, so the models are fitted
-on the driver from at most ``max_rows`` rows of ``max_words`` bits: 1.3 MB by default. Scoring covers every row.
+A category's telling words are those whose presence depends most on it (chi-squared test over the
+labelled rows). Each category has its own, so one with many does not push out those of another. A labelled
+row then shrinks to one bit for each of them, so the models are fitted on the driver from at most ``max_rows``
+rows of ``max_words`` bits a category: 1.3 MB each by default. Scoring covers every row.
 """
 
 from __future__ import annotations
@@ -60,33 +61,38 @@ def probability(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit_chain(words: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
-    """The weights of each category's model; ``labels`` has a column for each category."""
-    x, models = words.astype(np.float32), []
-    for y in labels.T:
+def fit_chain(words: np.ndarray, telling: list[np.ndarray], labels: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
+    """The weights of each category's model; ``labels`` has a column for each category.
+
+    ``telling`` has the columns of ``words`` that each category uses.
+    """
+    before, models = np.empty((len(words), 0), np.float32), []
+    for y, own in zip(labels.T, telling, strict=True):
+        x = np.column_stack([words[:, own].astype(np.float32), before])
         models.append(fit_logistic(x, y))
         unseen = np.zeros(len(x), np.float32)
         for f in np.unique(fold):
             w = fit_logistic(x[fold != f], y[fold != f])
             unseen[fold == f] = probability(x[fold == f] @ w[:-1] + w[-1])
-        x = np.column_stack([x, unseen])
+        before = np.column_stack([before, unseen])
     return models
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Telling words by name, and each category's weights in the order of the chain."""
+    """All telling words by name, and each category's places among them and weights, in the order of the chain."""
 
     categories: list[str]
     words: np.ndarray
+    telling: list[np.ndarray]
     models: list[np.ndarray]
 
     def of(self, text: bytes) -> list[float]:
         """Each category's probability for one text."""
-        x = _held(text, self.words).astype(np.float64)
-        for w in self.models:
-            x = np.append(x, probability(x @ w[:-1] + w[-1]))
-        return x[len(self.words):].tolist()
+        held, scores = _held(text, self.words).astype(np.float64), []
+        for own, w in zip(self.telling, self.models, strict=True):
+            scores.append(float(probability(np.append(held[own], scores) @ w[:-1] + w[-1])))
+        return scores
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` as (row, scores): the whole row, and an array with each category's probability.
@@ -118,8 +124,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], row_id: str
           max_rows: int = MAX_LABELLED_ROWS, max_words: int = MAX_WORDS, folds: int = FOLDS) -> ToxicityChain:
     """Fit a chain for 0/1 ``categories``, columns of ``labels``, in this order.
 
-    Of more than ``max_rows`` labelled rows, those with the smallest hash of their id are taken. Rows
-    with a missing id or label are left out. Without labelled rows every probability is one half.
+    Each category has up to ``max_words`` telling words. Of more than ``max_rows`` labelled rows, those with the
+    smallest hash of their id are taken. Rows with a missing id or label are left out. Without labelled rows every probability is one half.
     """
     known = (labels.select(F.col(row_id).alias("id"), F.array(*(F.col(c).cast("int") for c in categories)).alias("y"))
              .where(F.col("id").isNotNull() & ~F.exists("y", lambda v: v.isNull())).dropDuplicates(["id"])
@@ -139,13 +145,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], row_id: str
     n, *positive = rows.agg(*size).first()
     counts = rows.mapInArrow(words_of, "word long, y array<int>").groupBy("word").agg(
         F.count("*").alias("n"), *(F.sum(F.col("y")[k]).alias(f"n_{k}") for k in range(len(categories))))
-    effect = F.greatest(F.lit(0.0), F.lit(0.0), *(
-        F.when(F.col("n") < n, F.pow(F.col(f"n_{k}") * F.lit(float(n)) - F.col("n") * F.lit(float(p)), 2) * n
-               / (F.col("n") * (n - F.col("n")) * F.lit(float(p)) * F.lit(float(n - p))))
-        for k, p in enumerate(positive) if p and p < n))
-    telling = counts.select("word", effect.alias("effect")).where(F.col("effect") > MIN_CHI_SQUARED).orderBy(
-        F.desc("effect"), "word").limit(max_words).toPandas()
-    words = np.sort(telling["word"].to_numpy(np.int64).view(U))
+    effects = [F.when(F.col("n") < n, F.pow(F.col(f"n_{k}") * F.lit(float(n)) - F.col("n") * F.lit(float(p)), 2) * n
+                      / (F.col("n") * (n - F.col("n")) * F.lit(float(p)) * F.lit(float(n - p))))
+               if p and p < n else F.lit(0.0) for k, p in enumerate(positive)]
+    effects = saved(counts.select("word", F.array(*effects).alias("effects")).where(
+        F.exists("effects", lambda e: e > MIN_CHI_SQUARED)), "telling-words")
+    chosen = [effects.select("word", F.col("effects")[k].alias("effect")).where(F.col("effect") > MIN_CHI_SQUARED)
+              .orderBy(F.desc("effect"), "word").limit(max_words).toPandas()["word"].to_numpy(np.int64).view(U)
+              for k in range(len(categories))]
+    words = np.unique(np.concatenate(chosen))
+    telling = [np.searchsorted(words, np.sort(own)) for own in chosen]
 
     def bits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,4 +166,5 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], row_id: str
     held = np.array([np.unpackbits(np.frombuffer(r["bits"], np.uint8), count=len(words)) for r in sample],
                     np.uint8).reshape(len(sample), len(words))
     y = np.array([r["y"] for r in sample], np.float64).reshape(len(sample), len(categories))
-    return ToxicityChain(categories, words, fit_chain(held, y, np.array([r["fold"] for r in sample])))
+    return ToxicityChain(categories, words, telling,
+                         fit_chain(held, telling, y, np.array([r["fold"] for r in sample])))
