@@ -21,9 +21,9 @@ def _with_text(row: DataFrame, columns: list[str], text) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the classifier chain finds toxic."""
+    """Drop documents that the classifier chain finds toxic; without usable labels, none."""
     chain = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"), jobs.CATEGORIES)
-    return chain.score(docs).where(F.col("scores")[len(jobs.CATEGORIES) - 1] < jobs.TOXIC_FROM).select("row.*")
+    return chain.score(docs).where(F.col("scores")[len(jobs.CATEGORIES) - 1] <= jobs.TOXIC_ABOVE).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.conftest import words
-from trailcount.llm import inner_products, nearest_codes, toxicity
+from trailcount.llm import inner_products, jobs, nearest_codes, toxicity
 from trailcount.llm.token_totals import TokenTotals
 from trailcount.sinks import new_run_folder
 
@@ -45,6 +46,14 @@ def test_words_of_one_category_do_not_push_out_those_of_another(spark):
     assert chain.of(b"fine0 fine1 zork")[1] > 0.5 > chain.of(b"fine0 fine1 calm")[1]
 
 
+def test_without_labels_no_document_is_toxic(spark, odd_docs):
+    folder = new_run_folder(spark, "unlabelled")
+    odd_docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, odd_docs, folder).count() == odd_docs.count()
+    assert jobs.toxicity_scores(spark, folder).where("not is_toxic").count() == odd_docs.count()
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)

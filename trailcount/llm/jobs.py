@@ -14,7 +14,8 @@ from trailcount.llm import inner_products, line_dedup, nearest_codes, ngram_filt
 from trailcount.llm import sentence_pieces, simhash_dedup, toxicity
 
 CATEGORIES = ["quality", "toxic"]
-TOXIC_FROM = 0.5
+#: A chain without labelled rows gives every text exactly this score, and so finds none toxic.
+TOXIC_ABOVE = 0.5
 
 
 def tokenizer_folder() -> str:
@@ -41,7 +42,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     chain = toxicity.train(docs, _table(spark, folder, "labels"), CATEGORIES)
     return chain.score(docs.select("doc_id", "text")).select(
         "row.doc_id", *(F.col("scores")[k].alias(f"p_{c}") for k, c in enumerate(CATEGORIES)),
-        (F.col("scores")[len(CATEGORIES) - 1] >= TOXIC_FROM).alias("is_toxic"))
+        (F.col("scores")[len(CATEGORIES) - 1] > TOXIC_ABOVE).alias("is_toxic"))
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
