@@ -40,5 +40,21 @@ class BytePairs:
         try:
             return self._fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
-            slow = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
-            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+            return self._encode_slowly(text, plain=False)
+
+    def encode_plain(self, text: str) -> np.ndarray:
+        """As ``encode``, with the special token's own string taken as text."""
+        try:
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return self._encode_slowly(text, plain=True)
+
+    def _encode_slowly(self, text: str, plain: bool) -> np.ndarray:
+        slow = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
+        slow.encode_special_tokens = plain
+        return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @property
+    def token_bytes(self) -> list[bytes]:
+        """Each id's bytes."""
+        return [self._fast.decode_single_token_bytes(i) for i in range(self._fast.n_vocab)]

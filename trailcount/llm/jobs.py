@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcount.llm import inner_products, line_dedup, nearest_codes, ngram_filter, packing, repeated_text
-from trailcount.llm import sentence_pieces, simhash_dedup, toxicity
+from trailcount.llm import sentence_pieces, simhash_dedup, token_alignment, toxicity
 
 CATEGORIES = ["quality", "toxic"]
 #: A chain without labelled rows gives every text exactly this score, and so finds none toxic.
@@ -75,3 +75,8 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1,024."""
     return packing.packing_digest(_table(spark, folder, "documents"), tokenizer_folder())
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, to carry token-level labels or embeddings over."""
+    return token_alignment.alignment_digest(_table(spark, folder, "documents"), tokenizer_folder())
