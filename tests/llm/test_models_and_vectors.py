@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.conftest import words
 from trailcount.llm import inner_products, jobs, nearest_codes, toxicity
+from trailcount.llm.tables import saved
 from trailcount.llm.token_totals import TokenTotals
 from trailcount.sinks import new_run_folder
 
@@ -33,6 +34,24 @@ def test_chain_finds_held_out_texts(spark, odd_docs, no_docs):
     assert {tuple(r.scores) for r in untrained.score(odd_docs).collect()} == {(0.5, 0.5)}
 
 
+def test_labelled_texts_are_fetched_without_shuffling_the_corpus(spark, odd_docs, monkeypatch):
+    plans = []
+
+    def note(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(toxicity, "saved", note)
+    labels = spark.createDataFrame([(i, i % 2, 1) for i in range(9)], "doc_id long, quality int, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        toxicity.train(odd_docs, labels, ["quality", "toxic"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_words_of_one_category_do_not_push_out_those_of_another(spark):
     # Made-up texts: 20 words tell quality without fail, and "zork" tells the toxic ones apart less surely.
     rows = []

@@ -47,16 +47,19 @@ def test_several_segments_give_the_scores_of_one(odd_docs):
     assert a == b
 
 
-def test_probabilities_after_a_word_add_up_to_one(spark):
-    text = "a b a c a b d a b c"
-    docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
-    model = ngram_filter.train(docs)
-    # "a" in front of each word of the vocabulary and of an unknown one; the end's probability comes from "a" alone.
-    tries = spark.createDataFrame([(i, t) for i, t in enumerate(["a", *(f"a {w}" for w in "abcd"), "a zz"])],
-                                  "doc_id long, text string")
-    segment = model.load(0, 1 << model.bucket_bits)
-    assert segment.word_counts(ngram_filter.word_names(b"a b zz")).tolist() == [4.0, 3.0, 0.0]
-    assert ngram_filter.score(tries, model).where("score > 0").count() == 0
+def test_probabilities_after_a_word_add_up_to_at_most_one(spark):
+    # 4 and 5 share a level of the filter, as do 6 and 7. "zz" is new, so the word after it has its base probability.
+    followers = {"b": 4, "c": 5, "d": 6, "e": 7, "a": 1}
+    text = " ".join(f"a {w}" for w, n in followers.items() for _ in range(n))
+    model = ngram_filter.train(spark.createDataFrame([(0, text)], "doc_id long, text string"))
+    words = [*followers, "zz"]
+    tries = ["", *words, "zz a", *(f"zz {w} zz" for w in words), *(f"zz a {w} zz" for w in words)]
+    rows = ngram_filter.score(spark.createDataFrame([*enumerate(tries)], "doc_id long, text string"), model).collect()
+    score, base = ({tries[r.doc_id]: r[c] for r in rows} for c in ("score", "base_score"))
+    of_word = {w: base[w] - base[""] for w in words}
+    after_a = [score[f"zz a {w} zz"] - score[f"zz {w} zz"] + of_word[w] - of_word["a"] for w in words]
+    after_a.append(score["zz a"] - score["zz"] + base[""] - of_word["a"])
+    assert 0.8 < sum(10 ** p for p in after_a) <= 1 + 1e-9
 
 
 def test_filter_keeps_every_level():
@@ -228,3 +231,15 @@ def test_empty_tables(no_docs):
                    repeated_text.without_repeats(no_docs), line_dedup.without_repeated_lines(no_docs),
                    packing.pack(no_docs, os.environ["TOKENIZER_DIR"]), sentence_pieces.encode_documents(no_docs, pieces)):
         assert result.count() == 0
+
+
+def test_shared_passages_go_by_their_words(spark):
+    rng = random.Random(8)
+    long_, short = words(rng, 51), " ".join(w * 3 for w in words(rng, 40).split())
+    own = [words(rng, 80) for _ in range(5)]
+    texts = [f"{own[0]} | {long_} | {own[1]}", f"{long_} | {own[2]}", f"{own[3]} | {short} | x", f"{own[4]} | {short} | y"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in repeated_text.without_repeats(docs, min_bytes=200, min_words=51).collect()}
+    assert len(short) > 400 and cut[2] == texts[2] and cut[3] == texts[3]
+    assert all(w not in " ".join([cut[0], cut[1]]) for w in [long_[:60], long_[-60:]])
+    assert own[0] in cut[0] and own[1] in cut[0] and own[2] in cut[1]

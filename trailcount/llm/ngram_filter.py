@@ -51,15 +51,9 @@ def level_of(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def _level_counts() -> np.ndarray:
-    """The mean count of each level; level 0 is an absent pair."""
-    edge = LEVEL_BASE ** np.arange(0, 110)
-    first = np.ceil(edge[:-1] - 1e-9)
-    last = np.maximum(first, np.ceil(edge[1:] - 1e-9) - 1)
-    return np.concatenate([[0.0], (first + last) / 2])
-
-
-LEVEL_COUNTS = _level_counts()
+#: The smallest count of each level; level 0 is an absent pair. So the counts read back for the pairs after a
+#: word never add up to more than the word's own count, and its probabilities to no more than one.
+LEVEL_COUNTS = np.concatenate([[0.0], np.ceil(LEVEL_BASE ** np.arange(0, 109) - 1e-9)])
 
 
 def with_end(text: bytes) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailcount.llm.tables import KeyFilter, join_counted, row_name, saved, utf8_texts
-from trailcount.llm.text_names import U, Names, mix
+from trailcount.llm.text_names import U, Names, mix, word_bounds
 
 MIN_BYTES = 400
 _PLACE = U(0xFFFFFFFF)
@@ -175,6 +175,13 @@ def whole_characters(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple
     return tuple(np.array(x, np.int64) for x in zip(*cut, strict=True)) if cut else (starts, ends)
 
 
+def with_enough_words(text: bytes, starts: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches that hold at least ``min_words`` whole words."""
+    word_starts, word_ends = word_bounds(text)
+    enough = np.searchsorted(word_ends, ends, side="right") - np.searchsorted(word_starts, starts) >= min_words
+    return starts[enough], ends[enough]
+
+
 def _apply(docs: DataFrame, spans: DataFrame, row_id: str, text: str, result: str,
            cut: Callable[[bytes, list[dict]], tuple]) -> tuple[DataFrame, DataFrame]:
     """``docs`` as (row, cut) for the texts with repeats, and as (row) for the others."""
@@ -219,13 +226,15 @@ def removal_digest(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
 
 def without_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
-                    min_bytes: int = MIN_BYTES) -> DataFrame:
+                    min_bytes: int = MIN_BYTES, min_words: int = 0) -> DataFrame:
     """``docs`` with the repeated bytes cut out of their texts and all other columns as they are.
 
-    Characters covered in part stay, so texts remain valid. Every row is returned, though its text may be empty.
+    Stretches with fewer than ``min_words`` words stay. Characters covered in part stay, so texts remain valid.
+    Every row is returned, though its text may be empty.
     """
     def rest(value: bytes, spans: list[dict]) -> tuple:
-        return (_kept(value, *whole_characters(value, *covered(len(value), spans, min_bytes))).decode(),)
+        found = with_enough_words(value, *covered(len(value), spans, min_bytes), min_words)
+        return (_kept(value, *whole_characters(value, *found)).decode(),)
 
     cut, others = _apply(docs, repeated_spans(docs, row_id, text, min_bytes), row_id, text, "kept string", rest)
     new = F.when(F.col("row")[text].isNotNull(), F.col("kept"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailcount.llm.components import connected_components
-from trailcount.llm.tables import KeyFilter, row_name, saved, utf8_texts
+from trailcount.llm.tables import KeyFilter, join_counted, row_name, saved, utf8_texts
 
 U = np.uint64
 SEED = 42
@@ -197,12 +197,15 @@ def _members(docs: DataFrame, row_id: str, text: str, shingle_words: int, max_di
                        F.col(text).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     found = saved(rows.mapInArrow(prints_of, f"id {id_type}, hash long, print long"), "fingerprints")
-    prints = saved(found.groupBy("print").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    prints = saved(found.groupBy("print").agg(F.min("id").alias("least"), F.count("*").alias("docs")),
+                   "distinct-fingerprints")
     component = connected_components(link_fingerprints(prints, max_distance))
     members = prints.join(component.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
-    least = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    return found.join(members.join(least, "component").drop("least"), "print")
+    least = members.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    named = join_counted(members, least, ["component"], prints.count())
+    return join_counted(found, named.select("print", "component", "component_id", F.col("docs").alias("n")), ["print"],
+                        found.count())
 
 
 def simhash_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
@@ -229,7 +232,7 @@ def keep_one_of_each_group(docs: DataFrame, row_id: str = "doc_id", text: str =
         F.struct("id", F.col("hash").alias("text")).alias("doc"), "component"), "simhash-groups")
     order = F.struct(F.col("doc.id").isNull(), "doc.id", "doc.text")
     first = groups.groupBy("component").agg(F.min_by("doc", order).alias("first"), F.count("*").alias("n"))
-    several = saved(groups.join(first.where("n > 1"), "component").groupBy("doc").agg(
+    several = saved(join_counted(groups, first.where("n > 1"), ["component"], groups.count()).groupBy("doc").agg(
         F.min(F.when(F.col("doc") == F.col("first"), 0).otherwise(1)).alias("rank")), "simhash-copies")
     rows = docs.select(F.struct("*").alias("row"), row_name(row_id, text).alias("doc"))
     maybe, alone = KeyFilter(several, "doc").split(rows, F.col("doc"))

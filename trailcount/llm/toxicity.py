@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], row_id: str
              .where(F.col("id").isNotNull() & ~F.exists("y", lambda v: v.isNull())).dropDuplicates(["id"])
              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     texts = docs.select(F.col(row_id).alias("id"), F.col(text).cast("string").alias("text"))
-    rows = saved(texts.join(known, "id").select("text", "y", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds))
+    rows = saved(texts.join(F.broadcast(known), "id").select("text", "y", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds))
                                                 .cast("int").alias("fold")), "labelled-texts")
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
