@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from trailcount.llm import jobs, line_dedup, packing, repeated_text, simhash_dedup, toxicity
 from trailcount.llm.tables import saved
 
+#: Repeated passages go if they have more than 50 words. 99 of 100 stretches of 51 words are longer than 200 bytes, and
+#: each halving of the bytes to compare doubles the working tables.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 200
+
 
 def _with_text(row: DataFrame, columns: list[str], text) -> DataFrame:
     """The columns of ``row`` with a new text and its length in characters."""
@@ -37,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once out of the texts."""
-    cut = repeated_text.without_repeats(docs)
+    """Cut passages of more than 50 words that occur more than once out of the texts."""
+    cut = repeated_text.without_repeats(docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     return _with_text(cut.select(F.struct("*").alias("row")), docs.columns, F.col("row.text"))
 
 
