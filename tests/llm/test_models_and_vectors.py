@@ -115,6 +115,25 @@ def test_top_products_are_exact(vectors):
         assert hits[ids[q]] == [(ids[i], score[i]) for i in best]
 
 
+def test_rows_with_one_id_are_neighbours(spark, monkeypatch):
+    # Small blocks of queries give the same result as one.
+    monkeypatch.setattr("trailcount.llm.vectors.QUERY_BLOCK", 4)
+    v = np.random.default_rng(3).integers(-5, 6, (60, 8)) / 4
+    ids = np.arange(60) // 2
+    table = spark.createDataFrame([(int(i), x.tolist()) for i, x in zip(ids, v)], "vec_id long, embedding array<double>")
+    near, top = [], []
+    for q in np.flatnonzero(ids % 3 == 0):
+        others = np.arange(60) != q
+        distance, product = np.sqrt(((v - v[q]) ** 2).sum(1)), np.floor(256 * v) @ np.floor(256 * v[q])
+        for found, key, k in ((near, distance, 10), (top, -product, 5)):
+            order = np.lexsort((ids[others], key[others]))[:k]
+            found += [(ids[q], rank, ids[others][i], abs(key[others][i])) for rank, i in enumerate(order, 1)]
+    got = nearest_codes.nearest(table, "id % 3 = 0", error_width=50.0)
+    assert sorted(map(tuple, got.collect())) == sorted(near)
+    got = inner_products.top_products(table, "id % 3 = 0").selectExpr("query_id", "rank", "vec_id", "abs(score)")
+    assert sorted(map(tuple, got.collect())) == sorted(top)
+
+
 def test_searches_over_no_vectors(vectors):
     none = vectors[1].where("vec_id < 0")
     assert nearest_codes.nearest(none, "id = 0").count() == 0

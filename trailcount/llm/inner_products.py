@@ -55,23 +55,25 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, row_id: str = "v
     rows = usable(vectors, row_id, vector, nonzero=False).select(
         "id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    rows = saved(rows.withColumn("length", length).orderBy(F.desc("length")), "by-length")
+    rows = saved(rows.withColumn("length", length).orderBy(F.desc("length")).withColumn(
+        "row", F.monotonically_increasing_id()), "by-length")
     axes = principal_axes(rows)
     n_first = max(1, len(axes) // 4)
     spark = vectors.sparkSession
-    longest = rows.orderBy(F.desc("length"), "id").limit(FIRST_ROWS).select("id", "v").toArrow()
-    longest_ids, longest_rows = longest["id"].to_numpy(), matrix(longest["v"].combine_chunks())
+    longest = rows.orderBy(F.desc("length"), "id").limit(FIRST_ROWS).select("row", "id", "v").toArrow()
+    longest_rows, longest_ids = longest["row"].to_numpy(), longest["id"].to_numpy()
+    longest_vectors = matrix(longest["v"].combine_chunks())
 
-    def search(query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
+    def search(query_rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
         first = Best(len(query_ids), k)
         for at in range(0, len(query_ids), 256):
-            scores = queries[at:at + 256] @ longest_rows.T
-            query, row = np.nonzero(query_ids[at:at + 256, None] != longest_ids)
+            scores = queries[at:at + 256] @ longest_vectors.T
+            query, row = np.nonzero(query_rows[at:at + 256, None] != longest_rows)
             first.add(query + at, longest_ids[row], -scores[query, row])
-        shared = spark.sparkContext.broadcast((query_ids, queries, first.limit))
+        shared = spark.sparkContext.broadcast((query_rows, query_ids, queries, first.limit))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, q, limit = shared.value
+            rows_q, ids, q, limit = shared.value
             if not len(ids):
                 return
             turned = q @ axes
@@ -80,8 +82,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, row_id: str = "v
             best = Best(len(ids), k)
             best.limit = limit.copy()
             for batch in parts_of(batches, len(ids)):
-                own, v, length_v = (batch.column("id").to_numpy(), matrix(batch.column("v")),
-                                    batch.column("length").to_numpy())
+                own, row_ids, v, length_v = (batch.column("row").to_numpy(), batch.column("id").to_numpy(),
+                                             matrix(batch.column("v")), batch.column("length").to_numpy())
                 # A limit is a negated score; the half makes up for rounding.
                 open_ = np.flatnonzero(length_q * length_v.max() + 0.5 >= -best.limit)
                 if not len(open_):
@@ -89,7 +91,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, row_id: str = "v
                 turned_v = v @ axes
                 bound = turned[open_, :n_first] @ turned_v[:, :n_first].T
                 bound += rest_q[open_, None] * np.linalg.norm(turned_v[:, n_first:], axis=1) + 0.5
-                query, row = np.nonzero((bound >= -best.limit[open_, None]) & (ids[open_, None] != own))
+                query, row = np.nonzero((bound >= -best.limit[open_, None]) & (rows_q[open_, None] != own))
                 query = open_[query]
                 score = np.empty(len(row))
                 for at in range(0, len(row), 100_000):
@@ -97,13 +99,13 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, row_id: str = "v
                     score[some] = np.einsum("ij,ij->i", q[query[some]], v[row[some]])
                 good = -score <= best.limit[query]
                 held = best.limit.copy()
-                best.add(query[good], own[row[good]], -score[good])
+                best.add(query[good], row_ids[row[good]], -score[good])
                 best.limit = np.minimum(best.limit, held)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[best.query]), pa.array(best.id), pa.array((-best.key).astype(np.int64))],
-                names=["query_id", "id", "score"])
+                [pa.array(rows_q[best.query]), pa.array(ids[best.query]), pa.array(best.id),
+                 pa.array((-best.key).astype(np.int64))], names=["query_row", "query_id", "id", "score"])
 
-        return rows.mapInArrow(scan, "query_id long, id long, score long")
+        return rows.mapInArrow(scan, "query_row long, query_id long, id long, score long")
 
-    found = search_in_blocks(rows, rows.where(is_query), k, search, F.desc("score"))
+    found = search_in_blocks(rows, is_query, k, search, F.desc("score"))
     return found.select("query_id", "rank", F.col("id").alias(row_id), "score")

@@ -53,7 +53,7 @@ def mean_vector(rows: DataFrame) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, row_id: str = "vec_id", vector: str = "embedding") -> tuple[DataFrame, np.ndarray]:
-    """The codes of all usable rows, as (id, v, code, radius, match), and the mean vector."""
+    """The codes of all usable rows, as (id, v, code, radius, match, row), and the mean vector."""
     rows = usable(vectors, row_id, vector, nonzero=True)
     mean = mean_vector(rows)
 
@@ -67,7 +67,8 @@ def build_index(vectors: DataFrame, row_id: str = "vec_id", vector: str = "embed
                      pa.array(radius), pa.array(match)], names=["id", "v", "code", "radius", "match"])
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, v array<double>, code binary, radius double, match double"
-    return saved(rows.mapInArrow(encode, schema), "one-bit-codes"), mean
+    coded = rows.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id())
+    return saved(coded, "one-bit-codes"), mean
 
 
 def nearest(vectors: DataFrame, is_query: str, k: int = 10, row_id: str = "vec_id", vector: str = "embedding",
@@ -76,16 +77,16 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, row_id: str = "vec_i
 
     ``is_query`` is a condition on ``id``. Returns query_id, rank from 1, the neighbour's id and ``score``, the
     distance between the original vectors in double precision; ties go to the smaller id. Rows without a usable
-    vector (null, zero, null or non-finite components) take no part. A repeated id counts once for each row.
+    vector (null, zero, null or non-finite components) take no part. Rows with one id are searched, and found, each.
     """
     index, mean = build_index(vectors, row_id, vector)
     spark = vectors.sparkSession
 
-    def search(query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
-        shared = spark.sparkContext.broadcast((query_ids, queries))
+    def search(query_rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
+        shared = spark.sparkContext.broadcast((query_rows, query_ids, queries))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, q = shared.value
+            rows, ids, q = shared.value
             if not len(ids):
                 return
             n = len(mean)
@@ -93,7 +94,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, row_id: str = "vec_i
             radius_q = np.linalg.norm(turned, axis=1)
             best = Best(len(ids), k)
             for batch in parts_of(batches, len(ids)):
-                own, v = batch.column("id").to_numpy(), matrix(batch.column("v"))
+                own, row_ids, v = batch.column("row").to_numpy(), batch.column("id").to_numpy(), matrix(batch.column("v"))
                 radius, match = batch.column("radius").to_numpy(), batch.column("match").to_numpy()
                 bits = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint8).reshape(len(own), -1)
                 signs = np.unpackbits(bits, axis=1, count=n) * (2 / np.sqrt(n)) - 1 / np.sqrt(n)
@@ -102,20 +103,20 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, row_id: str = "vec_i
                 error = radius_q[:, None] * (radius * error) + 1e-9
                 middle = radius_q[:, None] ** 2 + radius**2 - 2 * estimate
                 at_most = middle + 2 * error
-                at_most[ids[:, None] == own] = np.inf
+                at_most[rows[:, None] == own] = np.inf
                 limit = best.limit**2
                 if len(own) > k:
                     limit = np.minimum(limit, np.partition(at_most, k - 1, axis=1)[:, k - 1])
-                query, row = np.nonzero((middle - 2 * error <= limit[:, None] * (1 + 1e-12)) & (ids[:, None] != own))
+                query, row = np.nonzero((middle - 2 * error <= limit[:, None] * (1 + 1e-12)) & (rows[:, None] != own))
                 distance = np.empty(len(row))
                 for at in range(0, len(row), 100_000):
                     some = slice(at, at + 100_000)
                     distance[some] = np.sqrt(((q[query[some]] - v[row[some]]) ** 2).sum(1))
-                best.add(query, own[row], distance)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[best.query]), pa.array(best.id), pa.array(best.key)],
-                                             names=["query_id", "id", "score"])
+                best.add(query, row_ids[row], distance)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[best.query]), pa.array(ids[best.query]), pa.array(best.id), pa.array(best.key)],
+                                             names=["query_row", "query_id", "id", "score"])
 
-        return index.mapInArrow(scan, "query_id long, id long, score double")
+        return index.mapInArrow(scan, "query_row long, query_id long, id long, score double")
 
-    found = search_in_blocks(index, index.where(is_query), k, search, F.col("score"))
+    found = search_in_blocks(index, is_query, k, search, F.col("score"))
     return found.select("query_id", "rank", F.col("id").alias(row_id), "score")

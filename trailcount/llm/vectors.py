@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from trailcount.sinks import new_run_folder
+
 QUERY_BLOCK = 4096
 _BLOCK_SCORES = 2_000_000
 
@@ -65,18 +66,22 @@ def parts_of(batches: Iterator[pa.RecordBatch], n_queries: int) -> Iterator[pa.R
             yield batch.slice(at, step)
 
 
-def search_in_blocks(rows: DataFrame, queries: DataFrame, k: int,
-                     search: Callable[[np.ndarray, np.ndarray], DataFrame], order: Column) -> DataFrame:
+def search_in_blocks(rows: DataFrame, is_query: str, k: int,
+                     search: Callable[[np.ndarray, np.ndarray, np.ndarray], DataFrame], order: Column) -> DataFrame:
     """The ``k`` best of every query over all rows, as (query_id, rank, id, score).
 
-    The queries are taken in blocks of about ``QUERY_BLOCK``; ``search`` gets the ids and vectors of a
-    block and returns the best hits of each task, as (query_id, id, score).
+    ``rows`` have an id, a vector ``v`` and a number ``row`` of their own, since ids may repeat. The queries are
+    taken in blocks of about ``QUERY_BLOCK``; ``search`` gets the rows, ids and vectors of a block and returns the best
+    hits of each task, as (query_row, query_id, id, score). Each block's result is written before the next one
+    starts, so neither the plan nor the work lost with an executor grows with the number of queries.
     """
+    queries = rows.where(is_query)
     n_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    found = []
+    folder = new_run_folder(rows.sparkSession, "search-hits")
+    by_query = W.partitionBy("query_row").orderBy(order, "id")
     for block in range(n_blocks):
-        table = queries.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).select("id", "v").toArrow()
-        found.append(search(table["id"].to_numpy().astype(np.int64), matrix(table["v"].combine_chunks())))
-    by_query = W.partitionBy("query_id").orderBy(order, "id")
-    hits = reduce(DataFrame.unionByName, found)
-    return hits.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
+        table = queries.where(F.pmod(F.xxhash64("row"), F.lit(n_blocks)) == block).select("row", "id", "v").toArrow()
+        hits = search(table["row"].to_numpy(), table["id"].to_numpy().astype(np.int64), matrix(table["v"].combine_chunks()))
+        best = hits.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
+        best.select("query_id", "rank", "id", "score").write.parquet(f"{folder}/{block}")
+    return rows.sparkSession.read.schema(best.select("query_id", "rank", "id", "score").schema).parquet(f"{folder}/*")
