@@ -1,6 +1,7 @@
 """Inputs that once lost records or changed values. All rows are made up for the test."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from trailcount.functions.numbers import is_integer_id_text, text_to_double, text_to_long
 from trailcount.functions.text import strip_timezone
 from trailcount.functions.time import parse_start_date
+from trailcount.operators.parse import flatten_leaves
 from trailcount.operators.quality import quarantine_pages
 from trailcount.plans.reports import create_views, report_monthly, report_yearly
 from trailcount.schema import STORE_NAMES, STORE_SCHEMA
@@ -27,15 +29,20 @@ def pages_of(spark, *bodies):
         for i, b in enumerate(bodies, 1)])
 
 
-def test_a_repeated_key_costs_one_record_not_its_page(spark):
+def test_the_last_value_of_a_repeated_key_counts(spark):
     pages = pages_of(spark, '[{"id":1,"id":2,%s},{"id":3,"x":12.50,%s}]' % (DATE, DATE))
     records = feed_records(pages).select("pos", record_json(F.col("record")).alias("r")).collect()
-    assert [r.pos for r in records if '"id":3' in r.r and "12.50" in r.r] == [2]
-    bad = {(r.pos, r.reason) for r in quarantine_pages(pages).collect()}
-    assert {r.pos for r in records} | {pos for pos, _ in bad} == {1, 2}
+    assert [(r.pos, json.loads(r.r)["id"]) for r in sorted(records)] == [(1, 2), (2, 3)] and "12.50" in max(records).r
+    assert quarantine_pages(pages).count() == 0
+    lines = spark.createDataFrame([("f", 1, None, '{"id":1,"a":{"b":1,"b":2},"id":7}')],
+                                  "file_name string, line_no int, landed_at timestamp, record string")
+    assert bad_lines(lines).count() == 0
+    leaves = {(r.path, r.value) for r in flatten_leaves(landed_objects(lines)).collect()}
+    assert leaves == {("id", "7"), ("a.b", "2")}
 
 
-@pytest.mark.parametrize("tail", [" trailing", "]", "}", ",", '"', " {}"])
+@pytest.mark.parametrize("tail", [
+    " trailing", "]", "}", ",", '"', " {}", ',"value":{"id":7}', ',"end":1}', ',1]', ',"1"]', ',{"id":7}', '],[{"id":7}'])
 def test_text_after_the_value_makes_it_invalid(spark, tail):
     pages = pages_of(spark, '[{"id":4,%s}]' % DATE + tail, '[{"id":5,%s}] \n' % DATE)
     assert [r.fetch_id for r in feed_records(pages).collect()] == [2]
@@ -57,6 +64,14 @@ def test_patterns_cover_the_whole_text(spark):
     assert (got[3][3], got[4][3]) == (1, 9_200_000_000_000_000_000)
 
 
+def test_integers_with_an_exponent_are_cut_not_rounded(spark):
+    texts = ["1.9999999999999999999e0", "-1.99999999999999999999E0", "0.00123e5", "12e-1", "1e18", "1e19", "1e999", "0e999999999999",
+             "5e-999999999999", "9223372036854775807.9e0", "9223372036854775808e0", "0.000000000000000000000000000001e31", "-7e0"]
+    want = [1, -1, 123, 1, 10**18, None, None, 0, 0, 2**63 - 1, None, 10, -7]
+    rows = spark.createDataFrame([*enumerate(texts)], "i int, t string").select("i", text_to_long(F.col("t")).alias("n"))
+    assert [r.n for r in sorted(rows.collect())] == want
+
+
 def store_rows(spark, n, first=0):
     values = {"activity_id": F.col("id") + first, "type": F.lit("Run"), "distance": F.lit(1500.0),
               "start_date": F.lit("2026-01-05 08:00:00")}

@@ -19,7 +19,7 @@ generation and needs no Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "\u0001"
@@ -65,33 +65,27 @@ def value_text(value: Column) -> Column:
     return F.when(is_marked(value), F.substr(value, F.lit(2))).otherwise(unmark_json(value))
 
 
-def _enclosed(marked: Column) -> Column:
-    """The text as one field of an object, followed by another field.
-
-    Spark's readers ignore what follows a JSON value. Inside the object, anything
-    but white space after the value makes the text invalid or hides the last field.
-    """
-    return F.concat(F.lit('{"value":'), marked, F.lit(',"end":1}'))
+def keep_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to read an object that repeats a key. The last value counts, as in most JSON readers."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return df
 
 
 def parse_json_value(marked: Column) -> Column:
-    """VARIANT of a marked text that is one JSON value and nothing else; otherwise NULL."""
-    whole = F.try_parse_json(_enclosed(marked))
-    return F.when(F.try_variant_get(whole, "$.end", "int").isNotNull(), F.try_variant_get(whole, "$.value", "variant"))
+    """VARIANT of a marked text that is one JSON value and nothing else; otherwise NULL.
 
-
-def parse_array_elements(marked: Column) -> Column:
-    """ARRAY<VARIANT> of the elements of a marked JSON array, NULL if the text is not one.
-
-    An object that repeats a key cannot become a VARIANT. Then the array is read element by
-    element, and such an object stays as a string that holds its text.
+    Spark's readers ignore what follows a JSON value, so the text is read as the first item of an array with a bare
+    number as its second one. A marked text holds no bare number, so whatever it adds or closes, no other text
+    leaves that number in second place.
     """
-    def read(element: str) -> Column:
-        parsed = F.from_json(_enclosed(marked), f"value array<{element}>, end int")
-        return F.when(parsed["end"].isNotNull(), parsed["value"])
+    whole = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(",1]")))
+    ends_well = F.schema_of_variant(F.try_variant_get(whole, "$[1]", "variant")) == "BIGINT"
+    return F.when(ends_well, F.try_variant_get(whole, "$[0]", "variant"))
+
 
-    return F.coalesce(read("variant"), F.transform(
-        read("string"), lambda text: F.coalesce(F.try_parse_json(text), text.cast("variant"))))
+def parse_array_elements(marked: Column) -> Column:
+    """ARRAY<VARIANT> of the elements of a marked JSON array, NULL if the text is not one."""
+    return F.try_variant_get(parse_json_value(marked), "$", "array<variant>")
 
 
 def is_valid_json(marked: Column) -> Column:

@@ -42,13 +42,21 @@ def text_to_double(text: Column) -> Column:
 def text_to_long(text: Column) -> Column:
     """Finite JSON number text as BIGINT, fraction dropped toward zero, exact to
     64 bits; anything else (or a value outside BIGINT) NULL."""
-    number = is_json_number_text(text)
-    has_exp = text.rlike("[eE]")
-    integer_part = F.regexp_extract(text, r"^-?[0-9]+", 0)
-    plain = integer_part.try_cast("bigint")
-    # 18 decimals leave room for every BIGINT before them.
-    scientific = text.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(number, F.when(has_exp, scientific).otherwise(plain))
+    plain = F.regexp_extract(text, r"^-?[0-9]+", 0).try_cast("bigint")
+    return F.when(is_json_number_text(text), F.when(text.rlike("[eE]"), _shifted(text)).otherwise(plain))
+
+
+def _shifted(text: Column) -> Column:
+    """A number with an exponent as BIGINT: its digits are cut or filled up as text, so nothing is rounded."""
+    before, after = (F.regexp_extract(text, r"^-?([0-9]+)(?:\.([0-9]+))?", i) for i in (1, 2))
+    digits = F.concat(before, after)
+    exponent = F.regexp_extract(text, r"[eE](.*)$", 1).try_cast("int")
+    length = F.length(before) + exponent
+    # More than 19 zeros behind the digits leave BIGINT's range.
+    whole = F.when(length <= F.length(digits) + 19, F.rpad(F.substr(digits, F.lit(1), length), length, F.lit("0")))
+    no_digits = digits.rlike(r"^0+\z") | (length <= 0) | (exponent.isNull() & text.rlike("[eE]-"))
+    return F.when(no_digits, F.lit(0).cast("bigint")).otherwise(
+        F.concat(F.when(text.startswith("-"), "-").otherwise(""), whole).try_cast("bigint"))
 
 
 def fill_zero(x: Column, is_double: bool) -> Column:

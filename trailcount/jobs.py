@@ -30,7 +30,7 @@ from trailcount.plans.batches import (
 from trailcount.plans.load import incremental_load, initial_backfill
 from trailcount.schema import REPORT_SCHEMA, STORE_NAMES
 from trailcount.sinks import (
-    HistoryTable, StoreTable, create_tables, export_csv, insert_store_rows, new_run_folder, read_csv,
+    HistoryTable, IdIndex, StoreTable, create_tables, export_csv, insert_store_rows, new_run_folder, read_csv,
     replace_table, rewrite_partitioned, shared_root, watermark_of,
 )
 from trailcount.functions.time import ntz_literal
@@ -381,15 +381,27 @@ def sink_table_replace(spark, d):
     return spark.read.parquet(target).select(*STORE_NAMES)
 
 
-def sink_table_upsert(spark, d):
-    store, _, root = _seeded_tables(spark, d, "upsert")
-    batch = landed_batch(lines(spark, d))
+def _merge_landed(spark: SparkSession, d: str, store: StoreTable, root: str) -> None:
     staged = f"{root}/batch"
-    batch.write.mode("overwrite").parquet(staged)
+    landed_batch(lines(spark, d)).write.mode("overwrite").parquet(staged)
     store.upsert(spark.read.parquet(staged))
+
+
+def sink_table_upsert(spark, d):
+    store, _, root = _seeded_tables(spark, d, "upsert")
+    _merge_landed(spark, d, store, root)
     return store.read_rows()
 
 
+def store_id_index(spark, d):
+    """Merge the landed lines into a copy of the store that has an id index, and return the index."""
+    root = new_run_folder(spark, "indexed-store")
+    store = StoreTable(spark, f"{root}/activities", IdIndex(spark, f"{root}/activity_ids"))
+    store.replace(activities(spark, d))
+    _merge_landed(spark, d, store, root)
+    return store.index.read()
+
+
 SINK_RUN_AT = dt.datetime(2027, 1, 1, 6, 0, 0, 750000)
 
 

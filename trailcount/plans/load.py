@@ -22,7 +22,9 @@ from trailcount.operators.filters import after_watermark, with_take_while_flag
 from trailcount.operators.quality import unusable_values
 from trailcount.plans.batches import FEED_CONTEXT, FEED_KEYS, latest_feed_copies, parsed_feed, with_reason
 from trailcount.schema import STORE_NAMES
-from trailcount.sinks import HistoryTable, StoreTable, new_run_folder, path_exists, remove_own_folder
+from trailcount.sinks import (
+    HistoryTable, StoreTable, new_run_folder, path_exists, remove_own_folder, shared_root,
+)
 
 
 class StrictLoadError(ValueError):
@@ -56,7 +58,12 @@ def feed_load_records(pages: DataFrame, watermark: dt.datetime | None, *, rule:
     """One pass over the feed: every rejected record, and every usable record the
     rule takes, cleaned, with ``reason`` ('no_id', 'no_date', or NULL for a
     record to load) and the raw id text as ``raw_id``."""
-    parsed = with_new_flag(with_reason(parsed_feed(pages)), watermark, rule, lookback)
+    parsed = with_reason(parsed_feed(pages))
+    if rule == "take_while":
+        # The stop rule reads its rows twice, which must not parse them twice.
+        shared_root(pages.sparkSession)  # names the checkpoint folder of a local session
+        parsed = parsed.checkpoint()
+    parsed = with_new_flag(parsed, watermark, rule, lookback)
     keep = parsed.where(F.col("reject").isNotNull() | F.col("_new"))
     keep = keep.withColumnsRenamed({"reject": "reason"}).withColumn("raw_id", F.col("id"))
     return clean_activities(keep, keys=FEED_KEYS, extra=(*FEED_CONTEXT, "record_athlete_id", "reason", "raw_id"))

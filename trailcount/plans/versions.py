@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailcount.functions.json_text import is_marked
+from trailcount.functions.json_text import is_marked, keep_repeated_keys
 from trailcount.functions.numbers import is_integer_id_text, text_to_long
 from trailcount.operators.dedupe import latest_by
 from trailcount.operators.parse import athlete_id, key_text, raw_value
@@ -104,7 +104,7 @@ def deleted_at_source(pages: DataFrame, lines: DataFrame, activities: DataFrame)
     Athletes without a complete pull give no rows. ``in_store`` tells whether the store still has the activity.
     """
     shared_root(pages.sparkSession)  # names the checkpoint folder of a local session
-    pulled = pages.select("session_id", "athlete_id", "page", "fetched_at", F.when(
+    pulled = keep_repeated_keys(pages).select("session_id", "athlete_id", "page", "fetched_at", F.when(
         F.col("http_status") == OK_STATUS, F.transform(elements_of(F.col("body")), usable_id)).alias("ids")).checkpoint()
     record = F.col("record")
     landed = landed_objects(lines, dedupe=False).select(

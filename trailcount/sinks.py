@@ -15,8 +15,9 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,16 +126,91 @@ def rewrite_partitioned_versioned(rows: DataFrame, path: str) -> int:
     return replace_table(by_month(out), path, partition_by=[MONTH_COL])
 
 
+@dataclass
+class IdIndex:
+    """Which months hold an activity: (activity_id, activity_month, store_rows), as Parquet files in buckets.
+
+    Ids rise with time, so ``2 ** NEAR_BITS`` neighbouring ones share a bucket: the new activities of a week touch few
+    buckets, while all buckets stay about equal in size. A lookup reads the buckets of its ids, and
+    a merge replaces them.
+    """
+
+    spark: SparkSession
+    path: str
+    buckets: int = 64
+
+    NEAR_BITS: ClassVar[int] = 20
+
+    def read(self) -> DataFrame:
+        return self._table(self.path).select("activity_id", MONTH_COL, "store_rows")
+
+    def build(self, store: DataFrame) -> None:
+        """Replace the index with one counted from the store's rows."""
+        self.note_rebuild(True)
+        counts = store.groupBy("activity_id", MONTH_COL).agg(F.count("*").alias("store_rows"))
+        replace_table(self._by_bucket(counts), self.path, partition_by=["bucket"])
+        self.note_rebuild(False)
+
+    def months_of(self, ids: DataFrame) -> DataFrame:
+        """The months of the given ids, each as often as they occur."""
+        held = self._table(self.path).where(F.col("bucket").isin(self._buckets_of(ids)))
+        return held.join(ids, "activity_id", "left_semi").select(MONTH_COL)
+
+    def stage(self, batch: DataFrame, folder: str) -> None:
+        """Write to ``folder`` what the touched buckets hold once the batch (id and month of each row) has
+        replaced all stored rows with its ids."""
+        others = self._table(self.path).where(F.col("bucket").isin(self._buckets_of(batch))).drop("bucket").join(
+            batch, "activity_id", "left_anti")
+        new = batch.groupBy("activity_id", MONTH_COL).agg(F.count("*").alias("store_rows"))
+        replace_table(self._by_bucket(others.unionByName(new)), folder, partition_by=["bucket"])
+
+    def put_in_place(self, folder: str) -> None:
+        """Replace the staged buckets; doing so again changes nothing."""
+        (self._table(folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path))
+
+    def note_rebuild(self, needed: bool) -> None:
+        """Note beside the index whether the store is being replaced, which leaves the index behind."""
+        note = self.spark.createDataFrame([(needed,)], "needed boolean")
+        note.coalesce(1).write.mode("overwrite").parquet(self._note_path)
+
+    def needs_rebuild(self) -> bool:
+        """Whether the index was never built, or a replaced store was not counted to the end."""
+        if not path_exists(self.spark, f"{self._note_path}/_SUCCESS"):
+            return True
+        return self.spark.read.parquet(self._note_path).first().needed
+
+    @property
+    def _note_path(self) -> str:
+        return f"{self.path}-rebuild"
+
+    def _table(self, path: str) -> DataFrame:
+        return self.spark.read.schema(f"activity_id bigint, store_rows bigint, {MONTH_COL} date, bucket int").parquet(path)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.shiftright("activity_id", self.NEAR_BITS)), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, ids: DataFrame) -> list[int]:
+        return [r[0] for r in ids.select(self._bucket()).distinct().collect()]
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+
+
 @dataclass
 class StoreTable:
     """The activity store as Parquet files partitioned by activity_month.
 
     One writer at a time. A merge that stops half-way is finished by the next one, or by
     ``finish_merge``; until then some of its months may lack rows.
+
+    With an ``index``, merges look up which months hold their ids instead of reading every month.
+    It then changes with every write to the store.
     """
 
     spark: SparkSession
     path: str
+    index: IdIndex | None = None
 
     def read(self) -> DataFrame:
         """Store rows with the optional version columns (NULL where a row was not
@@ -149,7 +225,12 @@ class StoreTable:
 
     def replace(self, batch: DataFrame) -> int:
         """Replace the whole store with the batch; returns rows written."""
-        return rewrite_partitioned(batch, self.path)
+        if self.index is None:
+            return rewrite_partitioned(batch, self.path)
+        self.index.note_rebuild(True)
+        written = rewrite_partitioned(batch, self.path)
+        self.index.build(self.read())
+        return written
 
     def upsert(self, batch: DataFrame, key: str = "activity_id", staging: str | None = None,
                keep_version: bool = False) -> int:
@@ -181,13 +262,18 @@ class StoreTable:
             batch = batch.select(*STORE_NAMES, *[F.lit(None).cast(t).alias(n) for n, t in VERSION_COLUMNS], MONTH_COL)
         stored = self.read()
         keys = batch.select(key)
-        hit_months = stored.select(key, MONTH_COL).join(keys, key, "left_semi").select(MONTH_COL)
+        if self.index:
+            hit_months = self.index.months_of(keys)
+        else:
+            hit_months = stored.select(key, MONTH_COL).join(keys, key, "left_semi").select(MONTH_COL)
         # One row per calendar month at most: bounded by the calendar, not the data.
         touched = [r[0] for r in hit_months.union(batch.select(MONTH_COL)).distinct().collect()]
         kept = stored.where(F.col(MONTH_COL).isin([m for m in touched if m is not None])
                             | (F.col(MONTH_COL).isNull() if None in touched else F.lit(False)))
         merged = kept.join(keys, key, "left_anti").select(*STORE_NAMES, *VERSION_NAMES, MONTH_COL).unionByName(batch)
         written = replace_table(by_month(merged), staging, partition_by=[MONTH_COL])
+        if self.index:
+            self.index.stage(batch.select(key, MONTH_COL), self._staged_index(staging))
         self._note_merge(staging, touched)
         self._put_in_place(staging, touched)
         if then:
@@ -202,6 +288,8 @@ class StoreTable:
         The staged months hold all their rows, so putting them in place again gives the
         result of an undisturbed merge.  The staging folder of the stopped run is left as it is.
         """
+        if self.index and self.index.needs_rebuild():
+            self.index.build(self.read())
         if not path_exists(self.spark, self._note_path):
             return []
         note = self.spark.read.schema(_MERGE_NOTE).parquet(self._note_path).where("staging IS NOT NULL").first()
@@ -213,11 +301,15 @@ class StoreTable:
         self._note_merge(None, [])
         return note.months
 
+    # Spark's readers pass over folders whose names start with an underscore.
     @property
     def _note_path(self) -> str:
-        # Spark's readers pass over folders whose names start with an underscore.
         return f"{self.path}/_merge/note"
 
+    @staticmethod
+    def _staged_index(staging: str) -> str:
+        return f"{staging}/_index"
+
     def _note_merge(self, staging: str | None, months: list) -> None:
         """Replace the note.  No merge is open while it is missing: an earlier one is complete
         and the next one has not touched the store yet."""
@@ -234,6 +326,8 @@ class StoreTable:
         for month in set(months) - present:
             name = _DEFAULT_PARTITION if month is None else month.isoformat()
             empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH_COL}={name}")
+        if self.index:
+            self.index.put_in_place(self._staged_index(staging))
 
 
 @dataclass

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailcount.functions.json_text import (
-    is_valid_json, mark_numbers, parse_array_elements, unmark_json,
+    is_valid_json, keep_repeated_keys, mark_numbers, parse_array_elements, unmark_json,
 )
 
 PAGE_COLUMNS = ["fetch_id", "session_id", "athlete_id", "page", "fetched_at"]
@@ -22,7 +22,17 @@ OK_STATUS = 200
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per fetch_id (repeated landings of a response are copies)."""
-    return pages.dropDuplicates(["fetch_id"])
+    return keep_repeated_keys(pages).dropDuplicates(["fetch_id"])
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """``pages`` dealt out to all cores if their scan would leave most of them idle.
+
+    Parsing costs far more than moving a small table. A scan with more tasks is left as it is.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    few = not pages.isStreaming and 2 * pages.rdd.getNumPartitions() <= cores
+    return pages.repartition(cores) if few else pages
 
 
 def elements_of(body: Column) -> Column:
@@ -43,7 +53,7 @@ def feed_records(pages: DataFrame, *, dedupe: bool = True) -> DataFrame:
     that are not objects are skipped but keep their position count.  Empty
     arrays (end of feed) give no rows.
     """
-    rows = distinct_pages(pages) if dedupe else pages
+    rows = distinct_pages(pages) if dedupe else spread(keep_repeated_keys(pages))
     exploded = (
         rows.where(F.col("http_status") == OK_STATUS)
         .select(*PAGE_COLUMNS, F.posexplode(elements_of(F.col("body"))).alias("pos0", "record"))

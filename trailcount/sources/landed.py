@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.functions.json_text import mark_numbers, parse_json_value
+from trailcount.functions.json_text import keep_repeated_keys, mark_numbers, parse_json_value
 from trailcount.sources.feed import is_object
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -27,7 +27,7 @@ def line_variant(text: Column) -> Column:
 
 def landed_objects(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Lines that are JSON objects: file_name, line_no, landed_at, record (VARIANT)."""
-    rows = distinct_lines(lines) if dedupe else lines
+    rows = keep_repeated_keys(distinct_lines(lines) if dedupe else lines)
     # explode() keeps the parse from being repeated for every field read from it.
     parsed = rows.select("file_name", "line_no", "landed_at",
                          F.explode(F.array(line_variant(F.col("record")))).alias("record"))
@@ -36,6 +36,6 @@ def landed_objects(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
 
 def bad_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Lines that are empty or not a JSON object, with their text."""
-    rows = distinct_lines(lines) if dedupe else lines
+    rows = keep_repeated_keys(distinct_lines(lines) if dedupe else lines)
     v = line_variant(F.col("record"))
     return rows.where(v.isNull() | ~is_object(v)).select("file_name", "line_no", F.col("record").alias("text"))
