@@ -72,6 +72,34 @@ def test_training_load(spark, data):
     assert bag(jobs.training_load(spark, data["dir"]).collect()) == bag(want)
 
 
+def test_fitness_curve(spark, data):
+    want = {}
+    for athlete, rows in data["by_athlete"].items():
+        effort = Counter()
+        for row in rows:
+            effort[row["start_date"].date()] += row["suffer_score"]
+        day, fitness, fatigue = min(effort), 0.0, 0.0
+        while day <= jobs.AS_OF:
+            fitness += (effort[day] - fitness) / 42
+            fatigue += (effort[day] - fatigue) / 7
+            want[athlete, day] = effort[day], fitness, fatigue
+            day += dt.timedelta(1)
+    got = jobs.fitness_curve(spark, data["dir"]).toPandas()
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        load, *curve = want[r.athlete_id, r.day]
+        assert r.day_load == load and all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip((r.fitness, r.fatigue), curve))
+
+
+def test_fitness_over_many_years(spark):
+    rows = [(1, "1700-03-01", 900), (2, "1999-12-31", 50), (3, "2026-12-01", 70), (4, "2026-12-01", 7), (5, "2027-01-01", 1)]
+    table = spark.createDataFrame(rows, "activity_id long, day string, suffer_score long").selectExpr(
+        "activity_id", "7L AS athlete_id", "CAST(day AS timestamp_ntz) AS start_date", "suffer_score")
+    got = {r.day: r for r in athletes.fitness_curve(table, dt.date(2026, 12, 31)).where("day > '2026-11-30'").collect()}
+    assert len(got) == 31 and got[dt.date(2026, 12, 1)].day_load == 77
+    assert math.isclose(got[dt.date(2026, 12, 31)].fatigue, 11 * (6 / 7) ** 30)
+
+
 def test_overlapping_recordings(spark, data):
     want = {}
     for athlete, rows in data["by_athlete"].items():

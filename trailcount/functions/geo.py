@@ -1,4 +1,4 @@
-"""Start position: a JSON array of two numbers split into lat and lng."""
+"""Positions: a JSON array of two numbers split into lat and lng, and distances between them."""
 
 from __future__ import annotations
 
@@ -25,3 +25,18 @@ def split_latlng(latlng: Column) -> tuple[Column, Column]:
     lat = F.when(ok, value_text(a).try_cast("double"))
     lng = F.when(ok, value_text(b).try_cast("double"))
     return lat, lng
+
+
+EARTH_METRES = 6_371_000
+
+
+def has_position(lat: Column, lng: Column) -> Column:
+    """Whether stored coordinates are a place on earth; 0, 0 means none."""
+    return lat.between(-90, 90) & lng.between(-180, 180) & ((lat != 0) | (lng != 0))
+
+
+def metres_between(lat: Column, lng: Column, other_lat: Column, other_lng: Column) -> Column:
+    """Great-circle distance of two positions in degrees."""
+    north, east = F.radians(other_lat - lat) / 2, F.radians(other_lng - lng) / 2
+    half = F.pow(F.sin(north), 2) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * F.pow(F.sin(east), 2)
+    return 2 * EARTH_METRES * F.asin(F.sqrt(F.least(half, F.lit(1.0))))

@@ -43,7 +43,9 @@ def text_to_long(text: Column) -> Column:
     """Finite JSON number text as BIGINT, fraction dropped toward zero, exact to
     64 bits; anything else (or a value outside BIGINT) NULL."""
     plain = F.regexp_extract(text, r"^-?[0-9]+", 0).try_cast("bigint")
-    return F.when(is_json_number_text(text), F.when(text.rlike("[eE]"), _shifted(text)).otherwise(plain))
+    # Rare and long: within transform() it stays out of the generated code, which has to fit for all fields of a record.
+    shifted = F.get(F.transform(F.array(text), _shifted), 0)
+    return F.when(is_json_number_text(text), F.when(text.rlike("[eE]"), shifted).otherwise(plain))
 
 
 def _shifted(text: Column) -> Column:

@@ -245,6 +245,10 @@ def training_load(spark, d):
     return athletes.training_load(dedupe_feed(pages(spark, d)))
 
 
+def fitness_curve(spark, d):
+    return athletes.fitness_curve(dedupe_feed(pages(spark, d)), AS_OF)
+
+
 def overlapping_recordings(spark, d):
     return athletes.overlapping_recordings(dedupe_feed(pages(spark, d)))
 

@@ -1,11 +1,13 @@
 """What an athlete's activities tell in the order they took place: personal records,
-training load, and workouts recorded twice.
+training load, fitness, and workouts recorded twice.
 
 The input has one row per activity, with its ``athlete_id``; rows without one are left out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from trailcount.functions.time import ntz_literal, seconds_between
 from trailcount.operators.filters import is_report_type
 from trailcount.sinks import shared_root
 
+_BLOCK_DAYS = 256
 MEASURES = ["distance", "moving_time", "total_elevation_gain", "average_speed"]
 
 
@@ -71,6 +74,43 @@ def training_load(activities: DataFrame) -> DataFrame:
         "load_ratio", F.when(F.col("load_28d") != 0, F.col("load_7d") / (F.col("load_28d") / 4)))
 
 
+def fitness_curve(activities: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each athlete's fitness and fatigue on every day from the first activity to ``as_of``: effort that fades slowly and quickly.
+
+    Each day moves fitness by 1/42 of the way towards the day's effort, and fatigue by 1/7. So an effort of n days
+    ago counts with (1 - 1/42)^n / 42. Only days with an activity are added up; rest days follow from the last one.
+    """
+    day_no = F.unix_date("day")
+    days = activities.where(F.col("athlete_id").isNotNull() & (F.to_date("start_date") <= F.lit(as_of))).groupBy(
+        "athlete_id", F.to_date("start_date").alias("day")).agg(F.sum("suffer_score").alias("day_load")).withColumn(
+        "block", F.floor(day_no / _BLOCK_DAYS))
+    days = _kept(days)
+    fading = {"fitness": 42, "fatigue": 7}
+    # Sums within a block are weighted by powers of the days since its start, which would overflow over many years.
+    # What earlier blocks leave is added from one sum for each of them.
+    since = day_no - F.col("block") * _BLOCK_DAYS
+    blocks = days.groupBy("athlete_id", "block").agg(*(
+        F.sum(F.col("day_load") / n * F.pow(F.lit(1 - 1 / n), _BLOCK_DAYS - since)).alias(name) for name, n in fading.items()))
+    earlier = Window.partitionBy("athlete_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("athlete_id", "block", F.collect_list(F.struct("block", *fading)).over(earlier).alias("earlier"))
+
+    def now(name: str, n: int) -> Column:
+        keep = F.lit(1 - 1 / n)
+        own = F.sum(F.col("day_load") / n * F.pow(keep, -since)).over(
+            Window.partitionBy("athlete_id", "block").orderBy("day")) * F.pow(keep, since)
+        return own + F.aggregate("earlier", F.lit(0.0), lambda total, b: total + b[name] * F.pow(
+            keep, day_no - (b["block"] + 1) * _BLOCK_DAYS))
+
+    following = F.lead("day").over(Window.partitionBy("athlete_id").orderBy("day"))
+    known = days.join(blocks, ["athlete_id", "block"]).select(
+        "athlete_id", "day", "day_load", *(now(name, n).alias(name) for name, n in fading.items()),
+        F.coalesce(F.date_diff(following, "day"), F.date_diff(F.lit(as_of), "day") + 1).alias("n_days"))
+    every = known.select("*", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)).alias("rest"))
+    return every.select("athlete_id", F.date_add("day", F.col("rest")).alias("day"),
+                        F.when(F.col("rest") == 0, F.col("day_load")).otherwise(0).alias("day_load"),
+                        *((F.col(name) * F.pow(F.lit(1 - 1 / n), "rest")).alias(name) for name, n in fading.items()))
+
+
 def overlapping_recordings(activities: DataFrame) -> DataFrame:
     """Activities that start while an earlier one of the same athlete still runs.
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailcount.functions.geo import has_position
 from trailcount.functions.json_text import value_text
 from trailcount.functions.text import type_key
 from trailcount.operators.clean import clean_activities
@@ -31,7 +32,7 @@ def start_heatmap(activities: DataFrame) -> DataFrame:
     without a valid position (0, 0 means none) are left out, and repeated rows count each time.
     """
     lat, lng = F.col("lat"), F.col("lng")
-    placed = activities.where(lat.between(-90, 90) & lng.between(-180, 180) & ((lat != 0) | (lng != 0)))
+    placed = activities.where(has_position(lat, lng))
     cells = placed.groupBy(
         F.floor(lat * CELLS_PER_DEGREE).cast("int").alias("cell_y"),
         F.floor(lng * CELLS_PER_DEGREE).cast("int").alias("cell_x"), type_key(F.col("type")).alias("sport")).agg(
@@ -42,15 +43,19 @@ def start_heatmap(activities: DataFrame) -> DataFrame:
                         "last_start")
 
 
-def current_routes(pages: DataFrame) -> DataFrame:
-    """(activity_id, route, readable): the encoded route in each activity's current feed record, if it has one."""
+def current_routes(pages: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """(activity_id, route, readable): the encoded route in each activity's current feed record, if it has one.
+
+    ``also`` names columns of the store to add.
+    """
     route = value_text(F.try_variant_get("record", "$.map.summary_polyline", "string"))
     order = ["fetched_at", "page"]
     parsed = parse_activities(feed_records(pages, dedupe=False).withColumn("route", route), keys=FEED_KEYS,
                               extra=(*order, "route"), with_flags=True)
     usable = clean_activities(with_reason(parsed).where("reject IS NULL"), keys=FEED_KEYS, extra=(*order, "route"))
-    latest = latest_by(usable.select("activity_id", "route", *order, *FEED_KEYS), "activity_id", feed_copy_order())
-    return latest.where("route != ''").select("activity_id", "route", (~F.col("route").rlike(_UNREADABLE_RE)).alias("readable"))
+    latest = latest_by(usable.select("activity_id", "route", *also, *order, *FEED_KEYS), "activity_id", feed_copy_order())
+    return latest.where("route != ''").select(
+        "activity_id", "route", *also, (~F.col("route").rlike(_UNREADABLE_RE)).alias("readable"))
 
 
 def decode_route(route: bytes) -> tuple[np.ndarray, np.ndarray]:
