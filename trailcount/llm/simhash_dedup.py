@@ -200,12 +200,13 @@ def _members(docs: DataFrame, row_id: str, text: str, shingle_words: int, max_di
     prints = saved(found.groupBy("print").agg(F.min("id").alias("least"), F.count("*").alias("docs")),
                    "distinct-fingerprints")
     component = connected_components(link_fingerprints(prints, max_distance))
-    members = prints.join(component.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print"))
-    least = members.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
-    named = join_counted(members, least, ["component"], prints.count())
-    return join_counted(found, named.select("print", "component", "component_id", F.col("docs").alias("n")), ["print"],
-                        found.count())
+    members = saved(prints.join(component.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "component", F.coalesce("component", "print")), "fingerprint-components")
+    least = saved(members.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n")),
+                  "components-by-size")
+    named = saved(join_counted(members, least, ["component"], members.count()).select(
+        "print", "component", "component_id", F.col("docs").alias("n")), "named-fingerprints")
+    return join_counted(found, named, ["print"], found.count())
 
 
 def simhash_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
@@ -231,8 +232,9 @@ def keep_one_of_each_group(docs: DataFrame, row_id: str = "doc_id", text: str =
     groups = saved(_members(docs, row_id, text, shingle_words, max_distance).select(
         F.struct("id", F.col("hash").alias("text")).alias("doc"), "component"), "simhash-groups")
     order = F.struct(F.col("doc.id").isNull(), "doc.id", "doc.text")
-    first = groups.groupBy("component").agg(F.min_by("doc", order).alias("first"), F.count("*").alias("n"))
-    several = saved(join_counted(groups, first.where("n > 1"), ["component"], groups.count()).groupBy("doc").agg(
+    first = saved(groups.groupBy("component").agg(F.min_by("doc", order).alias("first"), F.count("*").alias("n")).where(
+        "n > 1"), "first-of-groups")
+    several = saved(join_counted(groups, first, ["component"], groups.count()).groupBy("doc").agg(
         F.min(F.when(F.col("doc") == F.col("first"), 0).otherwise(1)).alias("rank")), "simhash-copies")
     rows = docs.select(F.struct("*").alias("row"), row_name(row_id, text).alias("doc"))
     maybe, alone = KeyFilter(several, "doc").split(rows, F.col("doc"))
