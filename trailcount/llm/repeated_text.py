@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.llm.tables import KeyFilter, join_counted, row_name, saved, utf8_texts
+from trailcount.llm.tables import KeyFilter, discard, join_counted, row_name, saved, utf8_texts
 from trailcount.llm.text_names import U, Names, mix, word_bounds
 
 MIN_BYTES = 400
@@ -128,6 +128,7 @@ def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
                                  f"doc {doc_type}, start long, n long, anchor long, content long"), "anchored-runs")
     twice = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     live = saved(KeyFilter(twice, "anchor").split(runs, F.col("anchor"))[0], "repeated-anchors")
+    discard(runs)
 
     contents = saved(live.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("run")), "run-contents")
@@ -142,8 +143,10 @@ def repeated_spans(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
         "full-ranks")
     whole = join_counted(live.withColumnRenamed("n", "starts"), contents.where("copies > 1").select(
         "anchor", "content", F.col("copies").alias("n")), ["anchor", "content"], live.count())
-    return saved(whole.select("doc", "start", F.col("starts").alias("n")).unionByName(_repeated_by_rank(ranked)).groupBy("doc").agg(
-        F.collect_set(F.struct("start", "n")).alias("spans")), "repeated-spans")
+    spans = saved(whole.select("doc", "start", F.col("starts").alias("n")).unionByName(_repeated_by_rank(ranked)).groupBy(
+        "doc").agg(F.collect_set(F.struct("start", "n")).alias("spans")), "repeated-spans")
+    discard(live, contents, anchors, unsettled, ranked)
+    return spans
 
 
 def covered(n_bytes: int, spans: list[dict], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:

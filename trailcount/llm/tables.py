@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailcount.sinks import new_run_folder
+from trailcount.sinks import new_run_folder, remove_own_folder
 
 _SLOTS = 1 << 25
 _SLOTS_PER_MAP = 32768
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the session's shared checkpoint folder and read it back.
 
@@ -23,7 +27,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables from ``saved`` that nothing will read again."""
+    for table in tables:
+        remove_own_folder(table.sparkSession, _folders.pop(table))
 
 
 def utf8_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
