@@ -180,7 +180,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
     own = F.pmod(F.xxhash64("print"), blocks)
     parts = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
                         lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    groups = keys.join(shared, "key").select("key", F.explode(parts).alias("part"), "print")
+    # A merge join: a few megabytes of keys can grow to hundreds as the hash table of a broadcast.
+    groups = keys.join(shared.hint("merge"), "key").select("key", F.explode(parts).alias("part"), "print")
     return (groups.repartition("key", "part").sortWithinPartitions("key", "part")
             .mapInArrow(lambda batches: _link_groups(batches, max_distance), "a long, b long"))
 
