@@ -25,19 +25,23 @@ def outline(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
 
     A point lies near the segment between two others if it lies near the ray from either one towards the other. Seen
     from one end, each point passed allows a range of directions, and the ranges passed so far are kept as
-    one. So memory grows with the points, and time with their square.
+    one. Once that is empty, no longer segment starts there.
     """
     n = len(x)
     kept, before = np.zeros(n, np.int64), np.zeros(n, np.int64)
     first, low, high = np.full(n, np.nan), np.full(n, -np.inf), np.full(n, np.inf)
+    start = 0
     for j in range(1, n):
-        away = np.hypot(x[j] - x[:j], y[j] - y[:j])
-        ahead = np.arctan2(y[j] - y[:j], x[j] - x[:j])
+        # No segment from an earlier point can pass all points since.
+        while low[start] > high[start]:
+            start += 1
+        away = np.hypot(x[j] - x[start:j], y[j] - y[start:j])
+        ahead = np.arctan2(y[j] - y[start:j], x[j] - x[start:j])
         far = away > reach
-        half = np.arcsin(np.divide(reach, away, out=np.ones(j), where=far))
+        half = np.arcsin(np.divide(reach, away, out=np.ones(j - start), where=far))
         # From each earlier point towards this one.
-        side = _turn(ahead - first[:j])
-        open_to = np.isnan(first[:j]) | ((away > 0) & (low[:j] <= side) & (side <= high[:j]))
+        side = _turn(ahead - first[start:j])
+        open_to = np.isnan(first[start:j]) | ((away > 0) & (low[start:j] <= side) & (side <= high[start:j]))
         # From this point back, past the points between, the nearest first.
         if far.any():
             back = _turn(ahead - ahead[np.flatnonzero(far)[-1]])[::-1]
@@ -45,12 +49,12 @@ def outline(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
             highest = np.minimum.accumulate(np.where(far[::-1], back + half[::-1], np.inf))[:-1]
             free = np.isinf(lowest) | ((away[::-1][1:] > 0) & (lowest <= back[1:]) & (back[1:] <= highest))
             open_to[:-1] &= free[::-1]
-        before[j] = np.argmin(np.where(open_to, kept[:j], n))
+        before[j] = start + np.argmin(np.where(open_to, kept[start:j], n))
         kept[j] = kept[before[j]] + 1
-        first[:j] = np.where(far & np.isnan(first[:j]), ahead, first[:j])
-        side = _turn(ahead - first[:j])
-        low[:j] = np.where(far, np.maximum(low[:j], side - half), low[:j])
-        high[:j] = np.where(far, np.minimum(high[:j], side + half), high[:j])
+        first[start:j] = np.where(far & np.isnan(first[start:j]), ahead, first[start:j])
+        side = _turn(ahead - first[start:j])
+        low[start:j] = np.where(far, np.maximum(low[start:j], side - half), low[start:j])
+        high[start:j] = np.where(far, np.minimum(high[start:j], side + half), high[start:j])
     places = [n - 1] if n else []
     while places and places[-1]:
         places.append(before[places[-1]])
