@@ -23,7 +23,7 @@ from trailcount.operators.parse import (
     flatten_leaves, latlng_parts, parse_activities, project_fields, read_schema_fields,
 )
 from trailcount.operators.quality import quarantine_pages, unusable_values
-from trailcount.plans import athletes, audits, maps, reports, versions
+from trailcount.plans import athletes, audits, maps, reports, rollups, versions
 from trailcount.plans.batches import (
     cleaned_landed, dedupe_feed, landed_batch, latest_landed_copies, parsed_feed, parsed_landed,
 )
@@ -36,6 +36,7 @@ from trailcount.sinks import (
 from trailcount.functions.time import ntz_literal
 from trailcount.sources.feed import feed_records, paged_feed
 from trailcount.sources.landed import distinct_lines, landed_objects
+from trailcount.streaming import pulls
 
 log = logging.getLogger(__name__)
 
@@ -196,6 +197,17 @@ def raw_key_inventory(spark, d):
     return audits.raw_key_inventory(pages(spark, d))
 
 
+def stream_stalled_pulls(spark, d):
+    """Read the feed pages as a stream and return the pulls that are stalled at its end."""
+    root = new_run_folder(spark, "stalled-pulls")
+    # As a pattern: a stream takes the path of a single file only in this form.
+    stream = spark.readStream.schema(pages(spark, d).schema).option("maxFileAge", "36500d").parquet(
+        f"{d.rstrip('/')}/feed_page[s].parquet")
+    pulls.stalled_pulls_stream(stream, f"{root}/open", f"{root}/alerts", f"{root}/checkpoint",
+                               watermark_value(spark, d)).awaitTermination()
+    return pulls.stalled_pulls(spark, f"{root}/open")
+
+
 def feed_session_audit(spark, d):
     return audits.feed_session_audit(pages(spark, d))
 
@@ -253,6 +265,13 @@ def overlapping_recordings(spark, d):
     return athletes.overlapping_recordings(dedupe_feed(pages(spark, d)))
 
 
+def active_athletes_rollup(spark, d):
+    """Store monthly summaries of the feed's activities and read windows of 1, 3 and 12 months from them."""
+    summaries = rollups.MonthlySummaries(spark, new_run_folder(spark, "monthly-summaries"))
+    summaries.add("feed", dedupe_feed(pages(spark, d)))
+    return summaries.by_window()
+
+
 def map_start_heatmap(spark, d):
     return maps.start_heatmap(activities(spark, d))
 
