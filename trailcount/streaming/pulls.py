@@ -70,7 +70,7 @@ def stalled_pulls_stream(pages: DataFrame, open_path: str, alerts_path: str, che
             f"{open_path}/{batch_id % 2}")
         changed.unpersist()
         alerts, old = _stalled(_slot(spark, open_path, batch_id), latest), _stalled(before, was)
-        raised = alerts.join(old, ["session_id", *_LAST_PAGE], "left_anti").withColumn("withdrawn", F.lit(False))
+        raised = alerts.join(old, ["session_id", "fetch_id"], "left_anti").withColumn("withdrawn", F.lit(False))
         withdrawn = old.join(alerts, "session_id", "left_anti").withColumn("withdrawn", F.lit(True))
         columns = [c.split()[0] for c in ALERTS.split(", ")]
         raised.unionByName(withdrawn).select(*columns).write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
