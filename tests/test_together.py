@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,26 @@ def test_frechet_distance_of_short_lines():
         assert math.isclose(together.frechet_metres(*a.T, *b.T), plain_frechet(a, b))
 
 
+def test_frechet_distances_of_many_pairs():
+    rng = np.random.default_rng(2)
+    lines = [rng.normal(0, 12, (n, 2)).cumsum(0) for n in rng.integers(1, 15, 200)]
+    others = [np.repeat(line, rng.integers(1, 3), axis=0)[:20] + rng.normal(0, 12, 2) for line in lines]
+    a, b = ((np.array([len(line) for line in x]), *np.concatenate(x).T) for x in (lines, others))
+    want = [plain_frechet(line, other) for line, other in zip(lines, others)]
+    assert np.allclose(together.frechet_within(*a, *b, np.inf), want)
+    got = together.frechet_within(*a, *b, 20)
+    assert np.allclose(got, [w if w <= 20 else np.inf for w in want]) and 20 < np.isfinite(got).sum() < 180
+
+
+def test_many_long_routes_are_compared_quickly():
+    steps = np.random.default_rng(7).uniform(-35, 35, (300, 300, 2)).cumsum(1)
+    x, y = steps.reshape(-1, 2).T
+    sizes = np.full(300, 300)
+    begin = time.process_time()
+    assert np.allclose(together.frechet_within(sizes, x, y, sizes, x + 3, y + 4, 40), 5)
+    assert time.process_time() - begin < 1.5
+
+
 def test_same_routes_against_all_pairs(spark):
     rng = np.random.default_rng(5)
     lines = []

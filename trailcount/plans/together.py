@@ -26,6 +26,7 @@ METRES_PER_DEGREE = 111_320
 CELL_ROWS = 10_000
 _CELL_WIDTHS = 5
 _POLAR_LAT = 80
+_PAIRS_AT_ONCE = 500
 
 
 def _cells(low: Column, high: Column, width: float) -> Column:
@@ -78,23 +79,60 @@ def shared_workouts(activities: DataFrame, cell_rows: int = CELL_ROWS) -> DataFr
                         F.col("b.athlete_id").alias("other_athlete_id"), "seconds_apart", "metres_apart")
 
 
+def line_points(lat: pa.ListArray, lng: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many points each line has, and the coordinates of all lines, one line after the other. A null line has no points."""
+    sizes, others = (c.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in (lat, lng))
+    if (sizes != others).any():
+        raise ValueError("a line needs as many latitudes as longitudes")
+    return sizes, *(c.flatten().to_numpy(zero_copy_only=False).astype(float) for c in (lat, lng))
+
+
+def metres_east(lat: np.ndarray) -> np.ndarray:
+    """Metres in a degree of longitude at each latitude."""
+    return METRES_PER_DEGREE * np.array([math.cos(math.radians(v)) for v in lat.tolist()])
+
+
+def frechet_within(sizes: np.ndarray, x: np.ndarray, y: np.ndarray, other_sizes: np.ndarray, other_x: np.ndarray,
+                   other_y: np.ndarray, limit: float) -> np.ndarray:
+    """Discrete Fréchet distance of each line of points and its other line; infinite if it is over ``limit``.
+
+    The points of one line follow those of the line before. All pairs are walked at once: round k has the
+    places (i, k - i) on both lines, and only those that can be reached within the limit.
+    """
+    found = np.full(len(sizes), np.inf)
+    # A cell for each point of the first lines, with an unreachable one around each line.
+    cells = len(x) + len(sizes) + 1
+    pair = np.append(np.repeat(np.arange(len(sizes)), sizes + 1), len(sizes) - 1)
+    place = np.append(np.arange(cells - 1) - np.repeat(np.cumsum(sizes + 1) - sizes, sizes + 1), -1)
+    point, other_start = np.arange(cells) - pair - 1, (np.cumsum(other_sizes) - other_sizes)[pair]
+    other_size, rounds = other_sizes[pair], (sizes + other_sizes - 2)[pair]
+    # The least distance that brings both walks to a cell, in the last round and the one before.
+    last, before = np.full(cells, np.inf), np.full(cells, np.inf)
+    chosen = np.empty(cells, np.int64)
+    here, near, older, k = np.flatnonzero((place == 0) & (other_size > 0)), np.empty(0, np.int64), np.empty(0, np.int64), 0
+    while len(here) or len(near):
+        at, other = point[here], other_start[here] + k - place[here]
+        apart = np.hypot(x[at] - other_x[other], y[at] - other_y[other])
+        if k:
+            apart = np.maximum(apart, np.minimum(np.minimum(last[here], last[here - 1]), before[here - 1]))
+        reached = apart <= limit
+        here, apart = here[reached], apart[reached]
+        done = rounds[here] == k
+        found[pair[here[done]]] = apart[done]
+        before[older] = np.inf
+        before[here] = apart
+        last, before, near, older = before, last, here, near
+        k += 1
+        here = np.concatenate([near, near + 1, older + 1])
+        chosen[here] = np.arange(len(here))
+        here = here[chosen[here] == np.arange(len(here))]
+        here = here[(place[here] >= 0) & (k - place[here] < other_size[here])]
+    return found
+
+
 def frechet_metres(x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y: np.ndarray) -> float:
-    """Discrete Fréchet distance of two lines of points, one diagonal of the table of all pairs at a time."""
-    n, m = len(x), len(other_x)
-    apart = np.hypot(x[:, None] - other_x, y[:, None] - other_y)
-    if n == 1 or m == 1:
-        return float(apart.max())
-    flat = apart.ravel()
-    # The least distance that brings both walks to points (i, k - i), by i + 1; unreachable ones are infinite.
-    last, before = np.full(n + 1, np.inf), np.full(n + 1, np.inf)
-    last[1] = flat[0]
-    for k in range(1, n + m - 1):
-        low, high = max(0, k - m + 1), min(n - 1, k)
-        here = np.full(n + 1, np.inf)
-        reached = np.minimum(np.minimum(last[low + 1:high + 2], last[low:high + 1]), before[low:high + 1])
-        here[low + 1:high + 2] = np.maximum(reached, flat[k + low * (m - 1):k + high * (m - 1) + 1:m - 1])
-        before, last = last, here
-    return float(last[n])
+    """Discrete Fréchet distance of two lines of points, however long."""
+    return float(frechet_within(np.array([len(x)]), x, y, np.array([len(other_x)]), other_x, other_y, np.inf)[0])
 
 
 def _marks(lat: Column, lng: Column) -> list[tuple[Column, bool]]:
@@ -136,14 +174,19 @@ def same_routes(routes: DataFrame, known: DataFrame, metres: float = ROUTE_METRE
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart = []
-            for row in batch.select(["lat", "lng", "known_lat", "known_lng"]).to_pylist():
-                lat, lng, known_lat, known_lng = map(np.array, row.values())
-                east = METRES_PER_DEGREE * math.cos(math.radians(lat[0]))
-                apart.append(frechet_metres((lng - lng[0]) * east, (lat - lat[0]) * METRES_PER_DEGREE,
-                                            (known_lng - lng[0]) * east, (known_lat - lat[0]) * METRES_PER_DEGREE))
-            yield pa.RecordBatch.from_arrays([batch.column("activity_id"), batch.column("route_id"), pa.array(apart, pa.float64())],
-                                             names=["activity_id", "route_id", "distance_m"])
+            for at in range(0, batch.num_rows, _PAIRS_AT_ONCE):
+                some = batch.slice(at, _PAIRS_AT_ONCE)
+                sizes, lat, lng = line_points(some.column("lat"), some.column("lng"))
+                known_sizes, known_lat, known_lng = line_points(some.column("known_lat"), some.column("known_lng"))
+                first = np.cumsum(sizes) - sizes
+                own, other = np.repeat(first, sizes), np.repeat(first, known_sizes)
+                east = metres_east(lat[first])
+                apart = frechet_within(
+                    sizes, (lng - lng[own]) * np.repeat(east, sizes), (lat - lat[own]) * METRES_PER_DEGREE,
+                    known_sizes, (known_lng - lng[other]) * np.repeat(east, known_sizes),
+                    (known_lat - lat[other]) * METRES_PER_DEGREE, metres)
+                yield pa.RecordBatch.from_arrays([some.column("activity_id"), some.column("route_id"), pa.array(apart, pa.float64())],
+                                                 names=["activity_id", "route_id", "distance_m"])
 
     points = pairs.join(routes.select("activity_id", "lat", "lng"), "activity_id").join(
         known.select("route_id", F.col("lat").alias("known_lat"), F.col("lng").alias("known_lng")), "route_id")
