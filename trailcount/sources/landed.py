stream_incremental_load: decode the lines of a micro-batch once

Symptom: each micro-batch decoded the same landed lines for the quarantine's two halves, for the ids to look up and for the newest copies.
Evidence: in the stream's slowest stages nearly all time is CPU spent on marking numbers and parsing JSON; only the raw text was kept between them.
Fix: the batch is kept decoded, and landed_objects and bad_lines also take decoded lines.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2154 -> 1620 s, shuffle 1.45 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 6.11 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7592 -> 4107 s, shuffle 8.79 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 36.41 GB, longest task 68 -> 56 s, peak JVM execution memory of a task 273 -> 308 MB; with hot keys, at 1 GB of input CPU 2176 -> 1567 s, shuffle 1.45 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 6.11 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailcount.functions.json_text import keep_repeated_keys, mark_numbers, parse_json_value
 from trailcount.sources.feed import is_object
@@ -25,17 +26,27 @@ def line_variant(text: Column) -> Column:
     return parse_json_value(mark_numbers(text))
 
 
+def decoded_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
+    """Lines with ``record`` as a VARIANT (NULL when it is not valid JSON), ``is_object``, and the ``text`` of lines that
+    are no JSON object.
+
+    Both landed_objects and bad_lines also take such lines, so a caller that needs both can persist them and
+    decode each line once.
+    """
+    if isinstance(lines.schema["record"].dataType, T.VariantType):
+        return lines
+    rows = keep_repeated_keys(distinct_lines(lines) if dedupe else lines).withColumnRenamed("record", "text")
+    # explode() keeps the parse from being repeated for every field read from it.
+    parsed = rows.select("*", F.explode(F.array(line_variant(F.col("text")))).alias("record"))
+    return parsed.withColumn("is_object", F.coalesce(is_object(F.col("record")), F.lit(False))).withColumn(
+        "text", F.when(~F.col("is_object"), F.col("text")))
+
+
 def landed_objects(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Lines that are JSON objects: file_name, line_no, landed_at, record (VARIANT)."""
-    rows = keep_repeated_keys(distinct_lines(lines) if dedupe else lines)
-    # explode() keeps the parse from being repeated for every field read from it.
-    parsed = rows.select("file_name", "line_no", "landed_at",
-                         F.explode(F.array(line_variant(F.col("record")))).alias("record"))
-    return parsed.where(F.col("record").isNotNull() & is_object(F.col("record")))
+    return decoded_lines(lines, dedupe=dedupe).where("is_object").select("file_name", "line_no", "landed_at", "record")
 
 
 def bad_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Lines that are empty or not a JSON object, with their text."""
-    rows = keep_repeated_keys(distinct_lines(lines) if dedupe else lines)
-    v = line_variant(F.col("record"))
-    return rows.where(v.isNull() | ~is_object(v)).select("file_name", "line_no", F.col("record").alias("text"))
+    return decoded_lines(lines, dedupe=dedupe).where("NOT is_object").select("file_name", "line_no", "text")

@@ -30,7 +30,7 @@ from trailcount.plans.batches import cleaned_landed, latest_landed_copies, parse
 from trailcount.sinks import (
     MONTH_COL, VERSION_NAMES, StoreTable, new_run_folder, path_exists, remove_own_folder,
 )
-from trailcount.sources.landed import bad_lines, landed_objects
+from trailcount.sources.landed import bad_lines, decoded_lines, landed_objects
 from trailcount.schema import REPORT_NAMES, REPORT_SCHEMA, STORE_NAMES
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -106,7 +106,8 @@ def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batc
     """
     spark = store.spark
     store.finish_merge(then)
-    batch.persist()
+    # Decoding costs most, and the quarantine, the ids and the newest copies are all read from it.
+    batch = decoded_lines(batch, dedupe=False).persist()
     try:
         parsed = with_reason(parsed_landed_micro(batch))
         rejected = parsed.where(F.col("reject").isNotNull()).select(
