stream_incremental_load: fill the kept lines of a micro-batch in one pass

Symptom: both halves of the quarantine read the decoded lines at once while these were not kept yet.
Evidence: the stage that writes the quarantine read 54,942 rows for 41,242 before lines were kept decoded, so that some lines were decoded on two executors.
Fix: the kept lines are counted first, which decodes each of them once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2154 -> 1620 s, shuffle 1.45 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 6.11 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7592 -> 4107 s, shuffle 8.79 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 36.41 GB, longest task 68 -> 56 s, peak JVM execution memory of a task 273 -> 308 MB; with hot keys, at 1 GB of input CPU 2176 -> 1567 s, shuffle 1.45 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 6.11 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -109,6 +109,8 @@ def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batc
     # Decoding costs most, and the quarantine, the ids and the newest copies are all read from it.
     batch = decoded_lines(batch, dedupe=False).persist()
     try:
+        # Filled in a pass of its own: both halves of the quarantine read it at once, and each would decode the lines.
+        batch.count()
         parsed = with_reason(parsed_landed_micro(batch))
         rejected = parsed.where(F.col("reject").isNotNull()).select(
             "file_name", "line_no", F.col("reject").alias("reason"))
