@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from tests.test_id_index import rows
 from trailcount.sinks import StoreTable, new_run_folder
 from trailcount.streaming import landed
 
@@ -41,6 +42,23 @@ def test_lines_are_decoded_once(spark, monkeypatch):
         assert kept and "regexp_extract_all" in below and "regexp_extract_all" not in above
 
 
+def test_versions_and_months_are_looked_up_together(spark, monkeypatch):
+    root = new_run_folder(spark, "looked-up-together")
+    store = StoreTable(spark, f"{root}/store")
+    store.replace(rows(spark, (1, 1), (1, 1), (1, 2), (1, None), (2, 2), (3, 5)))
+    searched, inner = [], StoreTable.merge
+
+    def merge(*args, held_months, **more):
+        searched.extend(f for f in held_months.inputFiles() if "/store/" in f)
+        return inner(*args, held_months=held_months, **more)
+
+    monkeypatch.setattr(StoreTable, "merge", merge)
+    months = landed.upsert_newer(store, f"{root}/quarantine", lines(spark, record(1, 6), record(4, 7)), 0)
+    assert not searched
+    assert sorted(m.month if m else 0 for m in months) == [0, 1, 2, 6, 7]
+    assert held(store) == [(1, 6, 1), (2, 2, 0), (3, 5, 0), (4, 7, 1)]
+
+
 def test_odd_lines_are_told_apart(spark):
     root = new_run_folder(spark, "odd-lines")
     store = StoreTable(spark, f"{root}/store")

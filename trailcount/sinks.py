stream_incremental_load: look up stored versions and months together

Symptom: each micro-batch searched the whole store twice for the same ids, for their versions and then for the months that hold them.
Evidence: both searches scan every month and join it with the batch's ids.
Fix: the first search also returns the months, and the merge takes them from its caller.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2154 -> 1620 s, shuffle 1.45 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 6.11 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7592 -> 4107 s, shuffle 8.79 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 36.41 GB, longest task 68 -> 56 s, peak JVM execution memory of a task 273 -> 308 MB; with hot keys, at 1 GB of input CPU 2176 -> 1567 s, shuffle 1.45 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 6.11 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -241,13 +241,16 @@ class StoreTable:
         return self.merge(batch, key, staging, keep_version).rows_written
 
     def merge(self, batch: DataFrame, key: str = "activity_id", staging: str | None = None,
-              keep_version: bool = False, then: Callable[[list], None] | None = None) -> "MergeResult":
+              keep_version: bool = False, then: Callable[[list], None] | None = None,
+              held_months: DataFrame | None = None) -> "MergeResult":
         """The upsert, also telling which months it rewrote.
 
         Touched months are the batch's months and the months that hold its
-        keys (an edit can move a record to another month).  The merged months
-        are written to a staging folder first, which cuts the lineage from the
-        store, and then overwrite their partitions.
+        keys (an edit can move a record to another month).  A caller that has
+        already looked up the latter gives them as ``held_months``, which saves
+        a search of the store.  The merged months are written to a staging
+        folder first, which cuts the lineage from the store, and then overwrite
+        their partitions.
 
         ``then`` is called with the touched months once they are in place, for
         work that must follow every merge.  A note in the store names the
@@ -262,7 +265,9 @@ class StoreTable:
             batch = batch.select(*STORE_NAMES, *[F.lit(None).cast(t).alias(n) for n, t in VERSION_COLUMNS], MONTH_COL)
         stored = self.read()
         keys = batch.select(key)
-        if self.index:
+        if held_months is not None:
+            hit_months = held_months
+        elif self.index:
             hit_months = self.index.months_of(keys)
         else:
             hit_months = stored.select(key, MONTH_COL).join(keys, key, "left_semi").select(MONTH_COL)

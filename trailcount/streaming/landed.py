@@ -120,9 +120,10 @@ def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batc
         latest = latest_landed_copies(cleaned_landed(parsed.drop("reject")))
         versioned = latest.select(*STORE_NAMES, F.col("landed_at").alias("_landed_at"),
                                   F.col("file_name").alias("_file_name"), F.col("line_no").alias("_line_no"))
-        held = (store.read().select("activity_id", F.struct(*VERSION_NAMES).alias("held"))
+        # In structs, since a set of plain months would leave out NULL.
+        held = (store.read().select("activity_id", F.struct(*VERSION_NAMES).alias("held"), F.struct(MONTH_COL).alias("month"))
                 .join(versioned.select("activity_id"), "activity_id", "left_semi")
-                .groupBy("activity_id").agg(F.max("held").alias("held")))
+                .groupBy("activity_id").agg(F.max("held").alias("held"), F.collect_set("month").alias("held_months")))
         newer = versioned.join(held, "activity_id", "left").where(
             F.col("held").isNull() | F.col("held")["_landed_at"].isNull()
             | (F.struct(*VERSION_NAMES) > F.col("held"))).drop("held")
@@ -130,7 +131,8 @@ def upsert_newer(store: StoreTable, quarantine_path: str, batch: DataFrame, batc
         newer_path = new_run_folder(spark, "newer-versions")
         newer.write.parquet(newer_path)
         newer = spark.read.schema(newer.schema).parquet(newer_path)
-        months = [] if newer.isEmpty() else store.merge(newer, keep_version=True, then=then).months
+        months = [] if newer.isEmpty() else store.merge(
+            newer, keep_version=True, then=then, held_months=newer.select(F.inline("held_months"))).months
         remove_own_folder(spark, newer_path)
         return months
     finally:
