@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from trailcount.plans.reports import report_monthly
 from trailcount.schema import STORE_NAMES, STORE_SCHEMA
 from trailcount.sinks import StoreTable, new_run_folder
+from trailcount.streaming import landed
 from trailcount.streaming.landed import read_report, refresh_report_months
 
 AS_OF = dt.date(2026, 12, 31)
@@ -51,6 +52,23 @@ def test_only_touched_months_change(spark):
     assert got.where(F.col("activity_period") == "2024-06").first()["avg_kudos"] == 9
 
 
+def test_months_are_computed_once(spark, monkeypatch):
+    root = new_run_folder(spark, "report-refresh-once")
+    latest, computed = StoreTable(spark, f"{root}/latest"), spark.sparkContext.accumulator(0)
+    latest.replace(activity(spark, 1, "Run", dt.datetime(2024, 3, 5, 7))
+                   .unionByName(activity(spark, 2, "Ride", dt.datetime(2024, 4, 1))))
+
+    def count(_):
+        computed.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(landed, "report_monthly", lambda *a: report_monthly(*a).where(counted("activity_period")))
+    refresh_report_months(latest, [dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 5, 1)], f"{root}/report", AS_OF)
+    assert computed.value == 2
+    assert rows(read_report(spark, f"{root}/report")) == rows(report_monthly(latest.read_rows(), AS_OF))
+
+
 def test_nothing_touched_writes_nothing(spark):
     root = new_run_folder(spark, "report-refresh-empty")
     latest = StoreTable(spark, f"{root}/latest")

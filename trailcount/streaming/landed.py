@@ -164,13 +164,15 @@ def refresh_report_months(latest: StoreTable, months: list, report_path: str, as
     if not dated:
         return
     rows = latest.read().where(F.col(MONTH_COL).isin(dated)).select(*STORE_NAMES)
-    report = report_monthly(rows, as_of)
+    # A row a month at most, kept so that asking for its months does not aggregate the activities again.
+    report = report_monthly(rows, as_of).persist()
     (report.repartition("activity_period").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("activity_period").parquet(report_path))
     written = {r[0] for r in read_report(spark, report_path).where(
         F.col("activity_period").isin([m.strftime("%Y-%m") for m in dated])).select("activity_period")
         .distinct().collect()}
     fresh = {r[0] for r in report.select("activity_period").collect()}
+    report.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "activity_period"]))
     for label in written - fresh:
         empty.write.mode("overwrite").parquet(f"{report_path}/activity_period={label}")
